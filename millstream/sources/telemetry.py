@@ -30,7 +30,7 @@ def _get(v: Column, field: str, typ: str) -> Column:
 
 
 def _kind(v: Column, field: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{field}"))
+    return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
 def parse_messages(bus: DataFrame) -> DataFrame:
