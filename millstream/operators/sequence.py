@@ -29,6 +29,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millstream.session import cut_lineage
+
 KEY = "_seq_key"
 BUCKET = "_seq_bucket"
 
@@ -108,6 +110,9 @@ def ordered_scan(
             exprs[f"_v_{name}"] = e
     for name, e in exprs.items():
         base = base.withColumn(name, e)
+    # The rows feed two branches below (per-bucket windows and the bucket
+    # summary); materialise them once so chained scans keep a shallow plan.
+    base = cut_lineage(base)
 
     w = Window.partitionBy(KEY, BUCKET).orderBy(*_cols(order))
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

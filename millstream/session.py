@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs: UTC for all text <-> time conversions, adaptive
 # execution (runtime broadcast of small sides, skew-join splitting, partition
@@ -36,6 +37,40 @@ def checkpoint_root(spark: SparkSession, fallback: str | None = None) -> str:
     return fallback
 
 
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder: the SparkContext's, else the spark.checkpoint.dir setting."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return sc.getCheckpointDir()
+    return None
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise `df` and return a DataFrame whose plan starts from the result.
+
+    Multi-pass operators reuse their input in several branches; without a cut,
+    each further pass doubles the plan Spark has to analyse and optimise.  With
+    a checkpoint folder (the cluster's spark.checkpoint.dir) the rows are
+    written there, which survives the loss of executors and keeps the input's
+    partitioning.  Without one the rows are persisted (memory, then disk);
+    lost blocks are then recomputed from the plan.
+    """
+    if checkpoint_dir(df.sparkSession):
+        # Persist first so the checkpoint write reads the computed rows
+        # instead of computing them a second time.
+        df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            return df.checkpoint(eager=True)
+        finally:
+            df.unpersist()
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def local_session(app: str = "millstream", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     spark = (
@@ -45,7 +80,12 @@ def local_session(app: str = "millstream", cores: int = 8, shuffle_partitions: i
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.driver.memory", "8g")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    if checkpoint_dir(spark) is None:
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="millstream-ckpt-"))
     spark.sparkContext.setLogLevel("ERROR")
     return prepare(spark)
