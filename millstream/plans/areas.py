@@ -165,3 +165,50 @@ def badges_per_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("scans"),
         F.approx_count_distinct(blank_to_null(F.col("badge")), 0.01).alias("badges"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_PARSED_VERSIONS = r"""
+select version_id, ip, area, update_time,
+       case when regexp_full_match(update_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?')
+            then try_strptime(update_time, ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S']) end update_ts
+from machine_versions
+"""
+VERSION_TIME_PARSE_SQL = f"""
+select version_id, update_ts, epoch_ms(update_ts) update_ms, update_ts + interval 8 hours local_ts,
+       strftime(update_ts + interval 8 hours, '%Y-%m-%d %H:%M:%S.%g') local_text
+from ({_PARSED_VERSIONS}) v
+"""
+AREA_CURRENT_SQL = f"""
+select ip, version_id, area, update_ts from (
+  select *, row_number() over (partition by ip order by update_ts desc, version_id desc) rn
+  from ({_PARSED_VERSIONS}) v where update_ts is not null and ip is not null) where rn = 1
+"""
+AREA_HISTORY_SQL = f"""
+with e as (
+  select * from (select *, row_number() over (partition by ip, update_ts order by version_id desc) rn
+                 from ({_PARSED_VERSIONS}) v where update_ts is not null and ip is not null) where rn = 1)
+select ip, version_id, area, update_ts valid_from, lead(update_ts) over (partition by ip order by update_ts) valid_to from e
+"""
+REPORT_AREA_ASOF_SQL = f"""
+with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
+c as (select r.*, v.area, v.version_id, v.update_time,
+             row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
+      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+select report_no, ip, log_time, cnt, area, version_id, update_time from c where rn = 1
+"""
+SCRAP_REASON_BY_AREA_SQL = f"""
+with c as (select s.*, v.area, row_number() over (partition by s.scrap_id order by v.update_ts desc, v.version_id desc) rn
+           from scrap_reports s join ({_PARSED_VERSIONS}) v on s.ip = v.ip and epoch_ms(v.update_ts) <= s.scrap_time)
+select area, reason_code, count(*) reports, cast(sum(qty) as bigint) qty from c where rn = 1 group by area, reason_code
+"""
+VERSION_CONFLICTS_SQL = f"""
+with v as (select * from ({_PARSED_VERSIONS}) p),
+a as (select ip, update_ts, count(distinct coalesce(area, chr(0) || 'null')) n from v where update_ts is not null group by ip, update_ts)
+select version_id, ip, area, update_ts valid_from, reasons from (
+  select v.version_id, v.ip, v.area, v.update_ts, list_filter([
+      case when v.update_ts is null then 'bad_time' end,
+      case when v.area is null then 'null_area' end,
+      case when a.n > 1 then 'conflict' end], lambda x: x is not null) reasons
+  from v left join a on v.ip = a.ip and v.update_ts = a.update_ts) where len(reasons) > 0
+"""

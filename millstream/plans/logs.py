@@ -51,3 +51,26 @@ def log_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("first_rejected").cast("int").alias("first_rejected"),
         F.coalesce("sent_before_abort", F.lit(0)).cast("long").alias("sent_before_abort"),
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_CLEAN_LINES = r"""
+select l.line_uid, l.file_id, l.line_no, regexp_replace(l.line, '\r$', '') text, f.ip, f.machine_id, f.file_id is not null has_file
+from log_lines l left join log_files f on l.file_id = f.file_id
+"""
+FILE_TO_BUS_SQL = f"""
+select line_uid, file_id, line_no,
+       '{{"ip":"' || coalesce(ip, 'null') || '","id":"' || coalesce(machine_id, 'null') || '",'
+       || substr(text, strpos(text, '"topic"')) || '}}' value
+from ({_CLEAN_LINES}) c where has_file and strpos(text, '"topic"') > 0
+"""
+LOG_FILE_STATUS_SQL = f"""
+with c as (select * from ({_CLEAN_LINES}) x where has_file),
+p as (select file_id, count(*) lines, count(*) filter (where strpos(text, '"topic"') > 0) published,
+             min(line_no) filter (where strpos(text, '"topic"') = 0) first_rejected from c group by file_id)
+select f.file_id, f.path, coalesce(p.lines, 0) lines, coalesce(p.published, 0) published,
+       coalesce(p.lines, 0) - coalesce(p.published, 0) rejected, p.first_rejected,
+       (select count(*) from c where c.file_id = f.file_id and strpos(c.text, '"topic"') > 0
+          and (p.first_rejected is null or c.line_no < p.first_rejected)) sent_before_abort
+from log_files f left join p on f.file_id = p.file_id
+"""

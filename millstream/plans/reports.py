@@ -43,18 +43,17 @@ def parts_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = good_and_scrap(
         read_table(spark, data_dir, "product_reports"), read_table(spark, data_dir, "scrap_reports")
     )
-    # 'good' sorts before 'scrap', which is the order the totals are defined in.
+    # 'good' sorts before 'scrap', which is the order the totals are defined in;
+    # rows without a time come after every timed row of their machine.
+    untimed = F.col("event_ms").isNull()
     scanned = ordered_scan(
-        parts.where(F.col("event_ms").isNotNull()),
+        parts.withColumn("_untimed", untimed),
         keys=["ip"],
-        order=["event_ms", "source", "source_id"],
-        bucket=F.floor(F.col("event_ms") / F.lit(3_600_000)).cast("long"),
+        order=["_untimed", "event_ms", "source", "source_id"],
+        bucket=F.when(untimed, F.lit(2**62)).otherwise(F.floor(F.col("event_ms") / F.lit(3_600_000))).cast("long"),
         running_sum={"running_parts": F.col("parts")},
     )
-    # Rows without a time have no place in the order; they keep a null total.
-    untimed = parts.where(F.col("event_ms").isNull()).withColumn("running_parts", F.lit(None).cast("long"))
-    cols = ["source", "source_id", "ip", "event_ms", "parts", "running_parts"]
-    return scanned.select(*cols).unionByName(untimed.select(*cols))
+    return scanned.select("source", "source_id", "ip", "event_ms", "parts", "running_parts")
 
 
 def parts_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,3 +220,82 @@ def unknown_machine_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     # A null address never equals a known one, so the anti join keeps it.
     out = parts.join(known, "ip", "left_anti")
     return out.select("source", F.col("source_id").alias("id"), "ip", "event_ms", "parts")
+
+
+# Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
+_UNIQUE_REPORTS = (
+    "select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt, min(arrival_ts) first_arrival, "
+    "count(*) copies from product_reports group by report_no"
+)
+_PARTS = (
+    f"select 'good' source, report_no source_id, ip, log_time event_ms, cast(cnt as bigint) parts from ({_UNIQUE_REPORTS}) "
+    "union all select 'scrap', scrap_id, ip, scrap_time, qty from scrap_reports"
+)
+REPORT_DEDUP_SQL = _UNIQUE_REPORTS
+PARTS_TOTAL_SQL = f"""
+select ip, cast(sum(parts) filter (where source = 'good') as bigint) good,
+       cast(sum(parts) filter (where source = 'scrap') as bigint) scrap,
+       cast(coalesce(sum(parts) filter (where source = 'good'), 0)
+            + coalesce(sum(parts) filter (where source = 'scrap'), 0) as bigint) total
+from ({_PARTS}) p group by ip
+"""
+PARTS_RUNNING_TOTAL_SQL = f"""
+select source, source_id, ip, event_ms, parts,
+       cast(sum(parts) over (partition by ip order by event_ms nulls last, source, source_id
+                             rows between unbounded preceding and current row) as bigint) running_parts
+from ({_PARTS}) p
+"""
+GOOD_SCRAP_COGROUP_SQL = f"""
+select ip, make_timestamp((event_ms - event_ms % 10000) * 1000) window_start,
+       cast(sum(parts) filter (where source = 'good') as bigint) good,
+       cast(sum(parts) filter (where source = 'scrap') as bigint) scrap,
+       cast(coalesce(sum(parts) filter (where source = 'good'), 0)
+            + coalesce(sum(parts) filter (where source = 'scrap'), 0) as bigint) total
+from ({_PARTS}) p where event_ms is not null group by ip, event_ms - event_ms % 10000
+"""
+OUTPUT_TUMBLE_SUM_SQL = f"""
+select ip, make_timestamp((log_time - log_time % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
+from ({_UNIQUE_REPORTS}) r where log_time is not null group by ip, log_time - log_time % 30000
+"""
+UNION_WINDOW_SQL = f"""
+select ip, make_timestamp((event_ms - event_ms % 10000) * 1000) window_start,
+       strftime(make_timestamp(min(event_ms) * 1000), '%Y-%m-%d %H:%M:%S') first_time, cast(sum(parts) as bigint) total
+from ({_PARTS}) p where event_ms is not null group by ip, event_ms - event_ms % 10000
+"""
+REPORT_SCAN_WINDOW_JOIN_SQL = f"""
+select r.report_no, s.scan_id, r.ip, make_timestamp((r.log_time - r.log_time % 10000) * 1000) window_start,
+       r.log_time, r.cnt, s.badge, s.action
+from ({_UNIQUE_REPORTS}) r join operator_scans s
+  on r.ip = s.ip and r.log_time - r.log_time % 10000 = s.scan_time - s.scan_time % 10000
+"""
+OUTPUT_CHANGELOG_SQL = f"""
+with r as (
+  select ip, report_no, row_number() over (partition by ip order by first_arrival, report_no) seq,
+         cast(sum(cnt) over (partition by ip order by first_arrival, report_no
+                             rows between unbounded preceding and current row) as bigint) c_sum
+  from ({_UNIQUE_REPORTS}) u),
+l as (select *, lag(c_sum) over (partition by ip order by seq) prev from r)
+select ip, seq, '+' op, report_no, c_sum from l
+union all select ip, seq, '-' op, report_no, prev from l where seq > 1
+"""
+REPORT_ARRIVAL_DELAY_SQL = f"""
+select ip, count(*) reports, avg(epoch_ms(first_arrival) - log_time) mean_delay_ms,
+       max(epoch_ms(first_arrival) - log_time) max_delay_ms,
+       avg(case when epoch_ms(first_arrival) - log_time > 60000 then 1.0 else 0.0 end) late_share
+from ({_UNIQUE_REPORTS}) r group by ip
+"""
+UNKNOWN_MACHINE_REPORTS_SQL = f"""
+select source, source_id id, ip, event_ms, parts from ({_PARTS}) p
+where ip is null or ip not in (select ip from machine_versions where ip is not null)
+"""
+REPORT_VALIDATION_SQL = f"""
+select report_no, ip, make_timestamp(log_time * 1000) log_time, cnt,
+       len(reasons) = 0 valid, reasons
+from (select r.*, list_filter([
+         case when cnt is null then 'null_cnt' end,
+         case when cnt < 0 then 'negative_cnt' end,
+         case when cnt > 1000000 then 'huge_cnt' end,
+         case when ip is null or ip not in (select ip from machine_versions where ip is not null) then 'unknown_ip' end,
+         case when log_time is null then 'null_time' end], lambda x: x is not null) reasons
+      from ({_UNIQUE_REPORTS}) r)
+"""

@@ -382,3 +382,12 @@ def telemetry_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = decoded(spark, data_dir)
     return d.select("msg_id", F.to_date("event_time").alias("day"), "ip", "machine_id", "event_time", "run", "alarm", "cnt")
+
+
+# Reference SQL (DuckDB) for the bus progress report, over the tables registered as views.
+BUS_PARTITION_PROGRESS_SQL = """
+select bus_partition, count(*) messages, min(bus_offset) first_offset, max(bus_offset) last_offset,
+       max(bus_offset) + 1 next_offset, max(bus_offset) - min(bus_offset) + 1 - count(distinct bus_offset) missing,
+       max(arrival_ts) last_arrival
+from bus_messages group by bus_partition
+"""

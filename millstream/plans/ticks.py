@@ -60,3 +60,13 @@ def vshape_stream_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     t = with_arrival_max(read_table(spark, data_dir, "price_ticks"))
     kept = t.where(F.col("_max").isNull() | (F.col("rowtime") >= F.col("_max"))).drop("_max")
     return vshapes(kept)
+
+
+# Reference SQL (DuckDB) for the late-tick audit, over the tables registered as views.
+TICK_LATE_ROWS_SQL = """
+select tick_id, symbol, make_timestamp(rowtime * 1000) rowtime, make_timestamp((mx - 1500) * 1000) watermark,
+       mx - 1500 - rowtime behind_ms
+from (select *, max(rowtime) over (partition by symbol order by tick_id rows between unbounded preceding and 1 preceding) mx
+      from price_ticks) t
+where rowtime < mx - 1500
+"""
