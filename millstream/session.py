@@ -71,6 +71,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the input arrives in fewer splits than there are cores.
+
+    CPU-heavy work right after a scan (parsing JSON text) runs one task per
+    split; a small table stored in a few row groups would otherwise use only a
+    few cores.  Inputs with enough splits are returned unchanged, so a large
+    table is never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_session(app: str = "millstream", cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
     """A local session for tests and single-machine runs (no web UI)."""
     spark = (

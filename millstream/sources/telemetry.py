@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.timefmt import parse_wire_time
+from millstream.session import spread
 
 DECODED_COLUMNS = [
     "msg_id", "bus_partition", "bus_offset", "arrival_ts", "ip", "machine_id", "event_time",
@@ -36,10 +37,11 @@ def _kind(v: Column, field: str) -> Column:
 def parse_messages(bus: DataFrame) -> DataFrame:
     """Every bus message with its decoded fields and `reason` (null when valid)."""
     v = F.col("_v")
-    parsed = bus.withColumn(
-        "_v",
-        F.when(F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(F.col("value"))),
-    )
+    # The text is parsed once per message, inside a one-row generator: checks on
+    # the parsed fields then cannot be pushed below it (a pushed-down filter
+    # would repeat the parse for every field it reads).
+    as_object = F.when(F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(F.col("value")))
+    parsed = bus.select("*", F.inline(F.array(F.struct(as_object.alias("_v")))))
     ip_kind = _kind(v, "ip")
     time_kind = _kind(v, "time")
     time_text = _get(v, "time", "string")
@@ -73,12 +75,12 @@ def parse_messages(bus: DataFrame) -> DataFrame:
 
 def rejects(bus: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, every copy, with the first reason that applies."""
-    return parse_messages(bus).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return parse_messages(spread(bus)).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def valid_messages(bus: DataFrame) -> DataFrame:
     """Decodable messages, replayed copies included."""
-    return parse_messages(bus).where(F.col("reason").isNull())
+    return parse_messages(spread(bus)).where(F.col("reason").isNull())
 
 
 def drop_replays(bus: DataFrame) -> DataFrame:

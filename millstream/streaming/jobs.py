@@ -14,32 +14,27 @@ from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
 from millstream.sources import telemetry as T
-from millstream.streaming.io import append_batch, read_batches, run_available, scratch_folder, table_stream
+from millstream.streaming.io import append_batch, run_available, scratch_folder, table_stream
 
 THIRTY_SECONDS = "30 seconds"
 
 
-def decoded_stream(bus: DataFrame, replay_horizon: str = "2 days") -> DataFrame:
-    """Decoded telemetry from a stream of bus messages.
+def start_decode(bus: DataFrame, decoded_dir: str, rejects_dir: str, checkpoint: str, available_now: bool = False):
+    """Decode the bus into a day-partitioned telemetry table and a quarantine table, batch by batch.
 
-    Parsing is stateless; replayed copies are dropped with state kept only
-    for `replay_horizon` of arrival time (copies arrive at most that late), so
-    the deduplication state stays bounded.
+    Valid messages are merged by value text (`merge_history_batch`), so a
+    replayed copy, in the same batch or a later one, keeps the first arrival
+    and never adds a row; rejects are written per batch id, so a retried batch
+    replaces its own rows.
     """
-    parsed = T.parse_messages(bus.withWatermark("arrival_ts", replay_horizon).dropDuplicatesWithinWatermark(["value"]))
-    return parsed
-
-
-def start_decode(bus: DataFrame, decoded_dir: str, rejects_dir: str, checkpoint: str, available_now: bool = False):
-    """Decode the bus into a telemetry table and a quarantine table, batch by batch, idempotently."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        append_batch(batch.where(F.col("reason").isNull()).select(*T.DECODED_COLUMNS), decoded_dir, batch_id)
-        append_batch(batch.where(F.col("reason").isNotNull()).select(*T.REJECT_COLUMNS), rejects_dir, batch_id)
+        merge_history_batch(batch, decoded_dir, batch_id)
+        append_batch(T.rejects(batch), rejects_dir, batch_id)
         batch.unpersist()
 
-    w = decoded_stream(bus).writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = bus.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
@@ -148,4 +143,58 @@ def decode_stream_result(spark: SparkSession, data_dir: str, work_dir: str | Non
     q = start_decode(table_stream(spark, data_dir, "bus_messages", 1), out + "/decoded", out + "/rejects",
                      out + "/checkpoint", available_now=True)
     q.awaitTermination()
-    return read_batches(spark, out + "/decoded")
+    return read_decoded(spark, out + "/decoded")
+
+
+HISTORY_COLUMNS = ["msg_id", "day", "ip", "machine_id", "event_time", "run", "alarm", "cnt"]
+
+
+def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int) -> None:
+    """Merge one batch of raw bus messages into the day-partitioned telemetry history.
+
+    The table keeps every decoded column, the day, and the value text with its
+    hash.  Copies of a message share its value text and so its event time and day:
+    only the days the batch touches are read, merged with the batch (keeping
+    per value text the earliest arrival, then smallest msg_id) and rewritten
+    with dynamic partition overwrite.  Merging a batch twice, or copies in any
+    order, gives the same table.  The merged days are cut from the table's
+    lineage before the overwrite, since they are read from the same folder.
+    """
+    import os
+
+    from millstream.session import cut_lineage
+
+    spark = bus_batch.sparkSession
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    valid = T.valid_messages(bus_batch).select(*T.DECODED_COLUMNS, "value")
+    incoming = valid.withColumn("day", F.to_date("event_time")).withColumn("value_hash", F.xxhash64("value"))
+    days = [r[0] for r in incoming.select("day").distinct().collect()]
+    if not days:
+        return
+    merged = incoming
+    if os.path.isdir(table_dir) and any(p.startswith("day=") for p in os.listdir(table_dir)):
+        current = spark.read.parquet(table_dir).where(F.col("day").isin(days))
+        merged = merged.unionByName(current.select(*merged.columns))
+    best = F.min(F.struct("arrival_ts", "msg_id", *[c for c in merged.columns if c not in ("arrival_ts", "msg_id", "value_hash", "value")]))
+    kept = merged.groupBy("value_hash", "value").agg(best.alias("_k")).select("value_hash", "value", "_k.*")
+    kept = cut_lineage(kept.select(*merged.columns))
+    kept.write.mode("overwrite").partitionBy("day").parquet(table_dir)
+
+
+def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged history with its published columns."""
+    return spark.read.parquet(table_dir).select(*HISTORY_COLUMNS)
+
+
+def read_decoded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged history as decoded telemetry rows."""
+    return spark.read.parquet(table_dir).select(*T.DECODED_COLUMNS)
+
+
+def start_history_merge(bus: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False):
+    """Keep the telemetry history merged from a bus stream; progress resumes from the checkpoint."""
+    w = bus.writeStream.foreachBatch(lambda b, i: merge_history_batch(b, table_dir, i)).option(
+        "checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
