@@ -33,6 +33,18 @@ def report_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.select(tags, "report_no", "ip", "log_time", "cnt")
 
 
+def write_fanout(spark: SparkSession, data_dir: str, map1_dir: str, map2_dir: str) -> None:
+    """Write the 'map1' and 'map2' copies of every report to their own outputs, reading the input once."""
+    from pyspark import StorageLevel
+
+    both = report_fanout(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        both.where(F.col("tag") == "map1").write.mode("overwrite").parquet(map1_dir)
+        both.where(F.col("tag") == "map2").write.mode("overwrite").parquet(map2_dir)
+    finally:
+        both.unpersist()
+
+
 def parts_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good and scrap parts per machine with a running total after every row.
 
