@@ -212,3 +212,23 @@ select version_id, ip, area, update_ts valid_from, reasons from (
       case when a.n > 1 then 'conflict' end], lambda x: x is not null) reasons
   from v left join a on v.ip = a.ip and v.update_ts = a.update_ts) where len(reasons) > 0
 """
+AREA_OUTPUT_SQL = f"""
+with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
+c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
+      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+select ip, area, make_timestamp((log_time - log_time % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
+from c where rn = 1 group by ip, area, log_time - log_time % 30000
+"""
+SCRAP_RATE_BY_AREA_DAY_SQL = f"""
+with r as (select report_no, min(ip) ip, min(log_time) t, cast(min(cnt) as bigint) good, cast(0 as bigint) scrap
+           from product_reports group by report_no),
+p as (select ip, t, good, scrap, 'g' || report_no k from r
+      union all select ip, scrap_time, 0, qty, 's' || scrap_id from scrap_reports),
+c as (select p.*, v.area, row_number() over (partition by p.k order by v.update_ts desc, v.version_id desc) rn
+      from p join ({_PARSED_VERSIONS}) v on p.ip = v.ip and epoch_ms(v.update_ts) <= p.t)
+select area, cast(make_timestamp(t * 1000) as date) "day", cast(coalesce(sum(good), 0) as bigint) good,
+       cast(coalesce(sum(scrap), 0) as bigint) scrap,
+       case when coalesce(sum(good), 0) + coalesce(sum(scrap), 0) > 0
+            then coalesce(sum(scrap), 0) / (coalesce(sum(good), 0) + coalesce(sum(scrap), 0)) end rate
+from c where rn = 1 group by area, cast(make_timestamp(t * 1000) as date)
+"""

@@ -9,7 +9,7 @@ table of timed rows the area valid at each row's time (see
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millstream.functions.timefmt import parse_version_time
@@ -74,18 +74,18 @@ def area_as_of(
 def version_history(versions: DataFrame) -> DataFrame:
     """Validity intervals: one row per effective version, valid_to = next effective version's time.
 
-    The window runs per address over that address's effective versions only,
-    which is one row per version change: tiny next to any fact table.
+    The next version comes from an ordered scan per address cut by month of
+    update time, so even an address with a long history is never sorted by
+    one task.
     """
+    from millstream.operators.sequence import ordered_scan
+
     e = effective_versions(versions)
-    w = Window.partitionBy("ip").orderBy("update_ms")
-    return e.select(
-        "ip",
-        "version_id",
-        "area",
-        F.col("update_ts").alias("valid_from"),
-        F.lead("update_ts").over(w).alias("valid_to"),
+    s = ordered_scan(
+        e, keys=["ip"], order=["update_ms"],
+        bucket=F.floor(F.col("update_ms") / F.lit(30 * 86_400_000)).cast("long"), next={"_n": ["update_ts"]},
     )
+    return s.select("ip", "version_id", "area", F.col("update_ts").alias("valid_from"), F.col("_n.update_ts").alias("valid_to"))
 
 
 def known_ips(versions: DataFrame) -> DataFrame:

@@ -51,5 +51,6 @@ def test_query_equals_sql(spark, data_root, folder, name):
     cols = df.columns
     got = [tuple(r) for r in df.collect()]
     con = duck(data_dir)
-    rel = con.execute(f"select {', '.join(cols)} from ({sql}) q").fetchall()
+    quoted = ", ".join(f'"{x}"' for x in cols)
+    rel = con.execute(f"select {quoted} from ({sql}) q").fetchall()
     assert_same_rows(got, rel)
