@@ -156,14 +156,16 @@ def scrap_rate_by_area_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def badges_per_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scans and an estimate of distinct badges per area and UTC day.
 
-    The estimate is HyperLogLog++ at 1% standard error; below a few hundred
-    distinct values its sparse encoding counts exactly.
+    The estimate is a DataSketches HLL sketch (2^14 buckets, about 0.8%
+    standard error); sketches merge before the shuffle, and below a few
+    thousand distinct values the sketch still holds the hashed values
+    themselves, so small counts come out exact.
     """
     s = read_table(spark, data_dir, "operator_scans")
     j = V.area_as_of(s, read_table(spark, data_dir, "machine_versions"), "scan_time")
     return j.groupBy(F.col("_ver.area").alias("area"), F.to_date(F.timestamp_millis("scan_time")).alias("day")).agg(
         F.count(F.lit(1)).alias("scans"),
-        F.approx_count_distinct(blank_to_null(F.col("badge")), 0.01).alias("badges"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(blank_to_null(F.col("badge")), 14)).alias("badges"),
     )
 
 

@@ -216,11 +216,17 @@ def machine_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machines_reporting_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and an estimate of distinct machines per UTC hour (HyperLogLog++, 1% standard error)."""
+    """Rows and an estimate of distinct machines per UTC hour.
+
+    DataSketches HLL (2^14 buckets, about 0.8% standard error), exact while an
+    hour has a few thousand machines or fewer.  A machine is its (ip, id) pair
+    written as JSON, so a null id stays a value of its own.
+    """
     d = decoded(spark, data_dir)
+    machine = F.to_json(F.struct("ip", "machine_id"), {"ignoreNullFields": "false"})
     return d.groupBy(F.date_trunc("hour", "event_time").alias("hour")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(F.struct("ip", "machine_id"), 0.01).alias("machines"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(machine, 14)).alias("machines"),
     )
 
 
