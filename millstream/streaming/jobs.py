@@ -198,3 +198,71 @@ def start_history_merge(bus: DataFrame, table_dir: str, checkpoint: str, availab
     if available_now:
         w = w.trigger(availableNow=True)
     return w.start()
+
+
+def start_pattern_stream(
+    bus: DataFrame,
+    work_dir: str,
+    checkpoint: str,
+    match,
+    keys: list[str],
+    match_id: str,
+    match_time: str,
+    lateness_ms: int,
+    available_now: bool = False,
+):
+    """Row-pattern matches on a live bus, each appended exactly once.
+
+    Per micro-batch:
+      1. the event-time watermark is the largest event time merged so far
+         minus `lateness_ms`; valid rows behind it are ignored, the rest are
+         merged into the telemetry history (replays keep their first arrival);
+      2. `match` (a function of decoded rows, e.g. `plans.alarms.cycles_of`)
+         runs over the history of the machines this batch touched only;
+      3. matches whose `match_time` is behind the new watermark are final (no
+         accepted row can change them any more) and are written, minus the
+         ones earlier batches wrote, into `matches/batch=<id>`.
+    A retried batch rewrites only its own folder; progress and the history
+    survive restarts through the checkpoint and the tables.
+    """
+    import os
+
+    from millstream.session import cut_lineage
+
+    history = os.path.join(work_dir, "history")
+    out = os.path.join(work_dir, "matches")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        has_history = os.path.isdir(history) and any(p.startswith("day=") for p in os.listdir(history))
+        seen = spark.read.parquet(history) if has_history else None
+        before = seen.agg(F.max("event_time")).first()[0] if seen is not None else None
+        valid = T.valid_messages(batch)
+        if before is not None:
+            cutoff = F.lit(before) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
+            batch = batch.join(valid.where(F.col("event_time") < cutoff).select("msg_id"), "msg_id", "left_anti")
+        batch = cut_lineage(batch)
+        merge_history_batch(batch, history, batch_id)
+        rows = spark.read.parquet(history).select(*T.DECODED_COLUMNS)
+        touched = T.valid_messages(batch).select(*keys).distinct()
+        mine = rows.join(touched, [rows[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
+        latest = rows.agg(F.max("event_time")).first()[0]
+        wm = F.lit(latest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
+        final = match(mine).where(F.col(match_time) < wm)
+        done = [p for p in (os.listdir(out) if os.path.isdir(out) else []) if p.startswith("batch=") and p != f"batch={batch_id}"]
+        if done:
+            earlier = spark.read.parquet(*[os.path.join(out, p) for p in done]).select(match_id)
+            final = final.join(earlier, match_id, "left_anti")
+        append_batch(final, out, batch_id)
+
+    w = bus.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    if available_now:
+        w = w.trigger(availableNow=True)
+    return w.start()
+
+
+def read_matches(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Everything a pattern stream has appended."""
+    from millstream.streaming.io import read_batches
+
+    return read_batches(spark, f"{work_dir.rstrip('/')}/matches")

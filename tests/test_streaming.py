@@ -1,6 +1,8 @@
 """Streaming jobs give the batch answers once their input is fully processed."""
 
 from compare import assert_same_rows
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from millstream.plans import areas, reports
 from millstream.sources.versions import usable_versions
@@ -64,3 +66,32 @@ def test_watermarked_sums_match_batch_for_closed_windows(spark, data_root, scrat
     assert streamed.count() >= batch.count() - batch.select("ip").distinct().count()
     diff = streamed.select("ip", "window_end", "c_sum").exceptAll(batch)
     assert diff.count() == 0
+
+
+def test_alarm_cycles_on_a_stream_are_written_once(spark, data_root, scratch):
+    from millstream.plans.alarms import cycles_of
+    from millstream.plans.telemetry import decoded
+
+    d = f"{data_root}/sf0.01"
+    bus = spark.read.parquet(f"{d}/bus_messages.parquet")
+    # Replay the bus in arrival order as three files, one micro-batch each.
+    src = f"{scratch}/bus"
+    ranked = bus.withColumn("_part", F.ntile(3).over(Window.orderBy("arrival_ts", "msg_id")))
+    for k in (1, 2, 3):
+        ranked.where(F.col("_part") == k).drop("_part").write.parquet(f"{src}/part{k}")
+    stream = spark.readStream.schema(bus.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
+    q = jobs.start_pattern_stream(stream, f"{scratch}/work", f"{scratch}/ckpt", cycles_of, ["ip"], "restart_msg_id",
+                                  "restart_time", 10_000, available_now=True)
+    q.awaitTermination()
+    got = jobs.read_matches(spark, f"{scratch}/work")
+    assert got.count() == got.select("restart_msg_id").distinct().count()
+    # The stream's output equals the batch matcher over the rows it accepted,
+    # for every match behind its final watermark.
+    accepted = jobs.read_decoded(spark, f"{scratch}/work/history")
+    latest = accepted.agg(F.max("event_time")).first()[0]
+    from datetime import timedelta
+
+    expected = cycles_of(accepted).where(F.col("restart_time") < F.lit(latest - timedelta(seconds=10)))
+    assert_same_rows([tuple(r) for r in got.select(*expected.columns).collect()], [tuple(r) for r in expected.collect()])
+    assert got.count() > 0
+    assert accepted.count() <= decoded(spark, d).count()
