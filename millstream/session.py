@@ -61,13 +61,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost blocks are then recomputed from the plan.
     """
     if checkpoint_dir(df.sparkSession):
-        # Persist first so the checkpoint write reads the computed rows
-        # instead of computing them a second time.
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            return df.checkpoint(eager=True)
-        finally:
-            df.unpersist()
+        # The eager checkpoint counts the rows, then writes them; caching in
+        # between was measured to cost more than it saves for these inputs.
+        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
