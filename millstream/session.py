@@ -61,8 +61,8 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     lost blocks are then recomputed from the plan.
     """
     if checkpoint_dir(df.sparkSession):
-        # The eager checkpoint counts the rows, then writes them; caching in
-        # between was measured to cost more than it saves for these inputs.
+        # Caching the rows before the eager checkpoint was measured to cost
+        # more than it saves for these inputs.
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
