@@ -397,3 +397,97 @@ select bus_partition, count(*) messages, min(bus_offset) first_offset, max(bus_o
        max(arrival_ts) last_arrival
 from bus_messages group by bus_partition
 """
+
+
+# Reference SQL (DuckDB) for the aggregates above.  They read the view
+# `telemetry` (rows of telemetry_decode) and, for the state reports, the views
+# `machine_states` (rows of machine_state_job with arrival_ts) and
+# `state_segments` (rows of state_segments).
+ALARM_CODE_DAILY_SQL = """
+select cast(event_time as date) "day", case when len(an) > 0 then an[1] else '' end alarm_no, count(*) alarms,
+       count(distinct (ip, machine_id)) machines
+from telemetry where alarm = 'ALarM' group by all
+"""
+MACHINE_ID_CONFLICTS_SQL = """
+select ip, list_sort(list(distinct machine_id) filter (where machine_id is not null)) ids, count(*) "rows"
+from telemetry group by ip having count(distinct machine_id) >= 2
+"""
+HOURLY_MACHINE_ROLLUP_SQL = """
+select ip, date_trunc('hour', event_time) "hour", count(*) messages, count(*) filter (where alarm = 'ALarM') alarm_rows,
+       count(*) filter (where run = 'STaRT') running_rows, min(cnt) filter (where cnt >= 0) min_cnt,
+       max(cnt) filter (where cnt >= 0) max_cnt, count(distinct machine_id) machine_ids
+from telemetry group by all
+"""
+SILENT_MACHINES_SQL = """
+select ip, machine_id, event_time silent_from, nxt silent_to, epoch_ms(nxt) - epoch_ms(event_time) gap_ms from (
+  select *, lead(event_time) over (partition by ip, machine_id order by event_time, msg_id) nxt from telemetry)
+where epoch_ms(nxt) - epoch_ms(event_time) > 3600000
+"""
+TOOL_LIFE_LATEST_SQL = """
+with last as (select * from (select *, row_number() over (partition by ip, machine_id
+                                                         order by event_time desc, arrival_ts desc, msg_id desc) rn
+                             from telemetry where len(tml) > 0) where rn = 1)
+select ip, machine_id, cast(i as int) tool_no, tml[i] max_life, case when len(tul) >= i then tul[i] end used_life,
+       tml[i] - case when len(tul) >= i then tul[i] end remaining, event_time as_of, msg_id
+from last, range(1, len(tml) + 1) t(i)
+"""
+ALARM_MESSAGE_TOP_SQL = r"""
+with m as (select regexp_replace(am[1], '^\s+|\s+$', '', 'g') message, ip from telemetry
+           where alarm = 'ALarM' and len(am) > 0 and am[1] is not null),
+g as (select message, count(*) "rows", count(distinct ip) machines from m group by message)
+select cast(row_number() over (order by "rows" desc, message) as int) "rank", message, "rows", machines
+from g order by "rows" desc, message limit 20
+"""
+STATUS_TEXT_VARIANTS_SQL = r"""
+with v as (select 'run' field, run value, count(*) "rows" from telemetry group by run
+           union all select 'alarm', alarm, count(*) from telemetry group by alarm),
+c as (select *, lower(regexp_replace(value, '^\s+|\s+$', '', 'g')) norm from v)
+select field, value, "rows",
+       case when field = 'run' and norm = 'start' then 'STaRT' when field = 'run' and norm = 'stop' then 'STOP'
+            when field = 'run' and norm = '****(reset)' then '****(reset)'
+            when field = 'alarm' and norm = 'alarm' then 'ALarM' end canonical,
+       coalesce(value = case when field = 'run' and norm = 'start' then 'STaRT' when field = 'run' and norm = 'stop' then 'STOP'
+            when field = 'run' and norm = '****(reset)' then '****(reset)'
+            when field = 'alarm' and norm = 'alarm' then 'ALarM' end, false) exact
+from c
+"""
+TELEMETRY_FIELD_PROFILE_SQL = """
+with t as (select cast(event_time as date) "day", * from telemetry),
+f as (
+  select "day", 'machine_id' field, machine_id is null n, machine_id = '' e, false g from t
+  union all select "day", 'aut', aut is null, aut = '', false from t
+  union all select "day", 'run', run is null, run = '', false from t
+  union all select "day", 'alarm', alarm is null, alarm = '', false from t
+  union all select "day", 'mp', mp is null, mp = '', false from t
+  union all select "day", 'sp', sp is null, sp = '', false from t
+  union all select "day", 'cnt', cnt is null, false, cnt < 0 from t
+  union all select "day", 'door', door is null, false, door < 0 from t
+  union all select "day", 'an', an is null, len(an) = 0, false from t
+  union all select "day", 'am', am is null, len(am) = 0, false from t
+  union all select "day", 'tml', tml is null, len(tml) = 0, false from t
+  union all select "day", 'tul', tul is null, len(tul) = 0, false from t)
+select "day", field, count(*) "rows", count(*) filter (where n) nulls, count(*) filter (where e) empties,
+       count(*) filter (where g) negatives
+from f group by all
+"""
+DAILY_STATE_TIME_SQL = """
+with s as (select * from state_segments where seg_end is not null and seg_end > seg_start),
+d as (select s.*, unnest(generate_series(cast(seg_start as date), cast(seg_end - interval 1 millisecond as date),
+                                          interval 1 day)) dd from s)
+select ip, machine_id, cast(dd as date) "day", state,
+       cast(sum(epoch_ms(least(seg_end, dd + interval 1 day)) - epoch_ms(greatest(seg_start, dd))) as bigint) ms
+from d group by all having sum(epoch_ms(least(seg_end, dd + interval 1 day)) - epoch_ms(greatest(seg_start, dd))) > 0
+"""
+STATE_TRANSITION_COUNTS_SQL = """
+with s as (select *, lag(state) over (partition by ip, machine_id order by seg_start, first_msg_id) prev from state_segments)
+select ip, cast(seg_start as date) "day", prev from_state, state to_state, count(*) transitions
+from s where prev is not null group by all
+"""
+LATEST_MACHINE_STATE_SQL = """
+with l as (select * from (select *, row_number() over (partition by ip, machine_id
+                                                      order by event_time desc, arrival_ts desc, msg_id desc) rn
+                          from machine_states) where rn = 1),
+g as (select ip, machine_id, max(seg_start) since from state_segments group by all)
+select l.ip, l.machine_id, l.msg_id, l.event_time, l.state, g.since
+from l left join g on l.ip is not distinct from g.ip and l.machine_id is not distinct from g.machine_id
+"""
