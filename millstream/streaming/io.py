@@ -61,6 +61,21 @@ def write_bus(df: DataFrame, servers: str, topic: str, key_col: str = "key", val
     )
 
 
+def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
+    """Names of the folders directly under `path` that start with `prefix`, sorted.
+
+    Listed through the path's Hadoop file system (local disk, HDFS, object
+    stores alike); a missing `path` has none.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
+    return sorted(n for n in names if n.startswith(prefix))
+
+
 def scratch_folder(spark: SparkSession, purpose: str, root: str | None = None) -> str:
     """A new folder under `root`, else under the session's shared checkpoint folder."""
     base = root or checkpoint_dir(spark)

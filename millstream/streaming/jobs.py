@@ -9,12 +9,14 @@ them to run the streaming versions end to end.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
 from millstream.sources import telemetry as T
-from millstream.streaming.io import append_batch, run_available, scratch_folder, table_stream
+from millstream.streaming.io import append_batch, run_available, scratch_folder, subfolders, table_stream
 
 THIRTY_SECONDS = "30 seconds"
 
@@ -108,7 +110,7 @@ def start_upsert(stream: DataFrame, table_dir: str, checkpoint: str, keys: list[
         spark = batch.sparkSession
         import os
 
-        versions = sorted(int(p.split("=")[1]) for p in _list(table_dir) if p.startswith("version="))
+        versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, table_dir, "version="))
         cur = versions[-1] if versions else None
         if cur is not None and cur >= batch_id + 1:
             return  # this batch is already merged
@@ -127,16 +129,10 @@ def start_upsert(stream: DataFrame, table_dir: str, checkpoint: str, keys: list[
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest version of a table kept by `start_upsert`."""
-    versions = sorted(int(p.split("=")[1]) for p in _list(table_dir) if p.startswith("version="))
+    versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, table_dir, "version="))
     return spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]}")
 
 
-def _list(folder: str) -> list[str]:
-    import os
-
-    return os.listdir(folder) if os.path.isdir(folder) else []
-
-
 def decode_stream_result(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the streaming decode over the bus table until done; return the decoded table."""
     out = scratch_folder(spark, "decode", work_dir)
@@ -172,7 +168,7 @@ def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int) ->
     if not days:
         return
     merged = incoming
-    if os.path.isdir(table_dir) and any(p.startswith("day=") for p in os.listdir(table_dir)):
+    if subfolders(spark, table_dir, "day="):
         current = spark.read.parquet(table_dir).where(F.col("day").isin(days))
         merged = merged.unionByName(current.select(*merged.columns))
     best = F.min(F.struct("arrival_ts", "msg_id", *[c for c in merged.columns if c not in ("arrival_ts", "msg_id", "value_hash", "value")]))
@@ -209,20 +205,31 @@ def start_pattern_stream(
     match_id: str,
     match_time: str,
     lateness_ms: int,
+    order: Sequence[str] = ("event_time", "arrival_ts", "msg_id"),
     available_now: bool = False,
 ):
     """Row-pattern matches on a live bus, each appended exactly once.
 
+    `match` is a function of decoded rows (e.g. `plans.alarms.cycles_of`)
+    whose pattern skips past the last row of each match, so the rows after a
+    match are matched as if nothing came before them.  `match_id` holds the
+    msg_id of a match's last row, `match_time` its time; `order` is the row
+    order the pattern uses.
+
     Per micro-batch:
       1. the event-time watermark is the largest event time merged so far
          minus `lateness_ms`; valid rows behind it are ignored, the rest are
          merged into the telemetry history (replays keep their first arrival);
-      2. `match` (a function of decoded rows, e.g. `plans.alarms.cycles_of`)
-         runs over the history of the machines this batch touched only;
-      3. matches whose `match_time` is behind the new watermark are final (no
-         accepted row can change them any more) and are written, minus the
-         ones earlier batches wrote, into `matches/batch=<id>`.
-    A retried batch rewrites only its own folder; progress and the history
+      2. for each machine the batch touched, only the rows after the last row
+         of its last written match are matched again (its whole history while
+         it has none).  A written match ends behind a watermark, so no row
+         accepted later comes before its end: those rows hold every match
+         still to come, and none that was written;
+      3. matches whose `match_time` is behind the new watermark are final and
+         are written into `matches/batch=<id>`, the order position of each
+         one's last row into `resume/batch=<id>`.
+    The newest event time is read from the newest day of the history alone.
+    A retried batch rewrites only its own folders; progress and the history
     survive restarts through the checkpoint and the tables.
     """
     import os
@@ -231,29 +238,49 @@ def start_pattern_stream(
 
     history = os.path.join(work_dir, "history")
     out = os.path.join(work_dir, "matches")
+    resume = os.path.join(work_dir, "resume")
+    lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
+    position = F.struct(*order)
+
+    def newest_event_time(spark: SparkSession):
+        days = subfolders(spark, history, "day=")
+        if not days:
+            return None
+        newest = F.lit(days[-1].split("=", 1)[1]).cast("date")
+        return spark.read.parquet(history).where(F.col("day") == newest).agg(F.max("event_time")).first()[0]
+
+    def same_keys(left: DataFrame, right: DataFrame, right_names: Sequence[str] = keys) -> list:
+        return [left[k].eqNullSafe(right[r]) for k, r in zip(keys, right_names)]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        has_history = os.path.isdir(history) and any(p.startswith("day=") for p in os.listdir(history))
-        seen = spark.read.parquet(history) if has_history else None
-        before = seen.agg(F.max("event_time")).first()[0] if seen is not None else None
+        before = newest_event_time(spark)
         valid = T.valid_messages(batch)
         if before is not None:
-            cutoff = F.lit(before) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
-            batch = batch.join(valid.where(F.col("event_time") < cutoff).select("msg_id"), "msg_id", "left_anti")
+            late = valid.where(F.col("event_time") < F.lit(before) - lateness).select("msg_id")
+            batch = batch.join(late, "msg_id", "left_anti")
         batch = cut_lineage(batch)
         merge_history_batch(batch, history, batch_id)
+        latest = newest_event_time(spark)
+        if latest is None:
+            return
         rows = spark.read.parquet(history).select(*T.DECODED_COLUMNS)
         touched = T.valid_messages(batch).select(*keys).distinct()
-        mine = rows.join(touched, [rows[k].eqNullSafe(touched[k]) for k in keys], "left_semi")
-        latest = rows.agg(F.max("event_time")).first()[0]
-        wm = F.lit(latest) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
-        final = match(mine).where(F.col(match_time) < wm)
-        done = [p for p in (os.listdir(out) if os.path.isdir(out) else []) if p.startswith("batch=") and p != f"batch={batch_id}"]
-        if done:
-            earlier = spark.read.parquet(*[os.path.join(out, p) for p in done]).select(match_id)
-            final = final.join(earlier, match_id, "left_anti")
+        mine = rows.join(touched, same_keys(rows, touched), "left_semi")
+        earlier = [os.path.join(resume, p) for p in subfolders(spark, resume, "batch=") if p != f"batch={batch_id}"]
+        if earlier:
+            ends = spark.read.parquet(*earlier)
+            ends = ends.join(touched, same_keys(ends, touched), "left_semi")
+            names = [f"_resume_key{i}" for i in range(len(keys))]
+            last = ends.groupBy(*keys).agg(F.max("_end").alias("_resume"))
+            last = last.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], "_resume")
+            mine = mine.join(last, same_keys(mine, last, names), "left")
+            mine = mine.where(F.col("_resume").isNull() | (position > F.col("_resume"))).select(*T.DECODED_COLUMNS)
+        final = match(mine).where(F.col(match_time) < F.lit(latest) - lateness)
         append_batch(final, out, batch_id)
+        written = spark.read.parquet(os.path.join(out, f"batch={batch_id}")).select(*keys, match_id)
+        ends_now = written.join(mine.select(F.col("msg_id").alias(match_id), position.alias("_end")), match_id)
+        append_batch(ends_now.select(*keys, "_end"), resume, batch_id)
 
     w = bus.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -327,7 +354,7 @@ def index_documents(docs: DataFrame, index_dir: str, id_col: str, run_id: int) -
     import os
 
     spark = docs.sparkSession
-    versions = sorted(int(p.split("=")[1]) for p in _list(index_dir) if p.startswith("version="))
+    versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, index_dir, "version="))
     new = docs
     if versions and versions[-1] > run_id:
         return

@@ -1,5 +1,6 @@
 """Streaming jobs give the batch answers once their input is fully processed."""
 
+import pytest
 from compare import assert_same_rows
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -24,9 +25,9 @@ def test_upsert_replayed_batch_changes_nothing(spark, data_root, scratch):
     d = f"{data_root}/odd"
     versions = usable_versions(spark.read.parquet(f"{d}/machine_versions.parquet")).select("ip", "version_id", "area", "update_ms")
     table = f"{scratch}/t"
-    from millstream.streaming.jobs import _list
+    from millstream.streaming.io import subfolders
 
-    assert _list(table) == []
+    assert subfolders(spark, table) == []
     # Drive the batch function directly: batch 0, then batch 0 again.
     stream_fn = None
 
@@ -68,16 +69,17 @@ def test_watermarked_sums_match_batch_for_closed_windows(spark, data_root, scrat
     assert diff.count() == 0
 
 
-def test_alarm_cycles_on_a_stream_are_written_once(spark, data_root, scratch):
+@pytest.mark.parametrize("slices", [3, 6])
+def test_alarm_cycles_on_a_stream_are_written_once(spark, data_root, scratch, slices):
     from millstream.plans.alarms import cycles_of
     from millstream.plans.telemetry import decoded
 
     d = f"{data_root}/sf0.01"
     bus = spark.read.parquet(f"{d}/bus_messages.parquet")
-    # Replay the bus in arrival order as three files, one micro-batch each.
+    # Replay the bus in arrival order as `slices` files, one micro-batch each.
     src = f"{scratch}/bus"
-    ranked = bus.withColumn("_part", F.ntile(3).over(Window.orderBy("arrival_ts", "msg_id")))
-    for k in (1, 2, 3):
+    ranked = bus.withColumn("_part", F.ntile(slices).over(Window.orderBy("arrival_ts", "msg_id")))
+    for k in range(1, slices + 1):
         ranked.where(F.col("_part") == k).drop("_part").write.parquet(f"{src}/part{k}")
     stream = spark.readStream.schema(bus.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(src)
     q = jobs.start_pattern_stream(stream, f"{scratch}/work", f"{scratch}/ckpt", cycles_of, ["ip"], "restart_msg_id",
@@ -95,6 +97,9 @@ def test_alarm_cycles_on_a_stream_are_written_once(spark, data_root, scratch):
     assert_same_rows([tuple(r) for r in got.select(*expected.columns).collect()], [tuple(r) for r in expected.collect()])
     assert got.count() > 0
     assert accepted.count() <= decoded(spark, d).count()
+    # Every written match left the position of its last row as a resume point.
+    ends = spark.read.parquet(f"{scratch}/work/resume")
+    assert ends.count() == got.count()
 
 
 def test_stream_states_equal_batch_states(spark, data_root, scratch):
