@@ -19,7 +19,7 @@ def table_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isfile(path):
+    if _is_file(spark, path):
         # A table stored as one file: watch its folder for that file name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
     return reader.parquet(path)
@@ -61,15 +61,24 @@ def write_bus(df: DataFrame, servers: str, topic: str, key_col: str = "key", val
     )
 
 
+def _file_system(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _is_file(spark: SparkSession, path: str) -> bool:
+    p, fs = _file_system(spark, path)
+    return fs.exists(p) and fs.getFileStatus(p).isFile()
+
+
 def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     """Names of the folders directly under `path` that start with `prefix`, sorted.
 
     Listed through the path's Hadoop file system (local disk, HDFS, object
     stores alike); a missing `path` has none.
     """
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folder, fs = _file_system(spark, path)
     if not fs.exists(folder):
         return []
     names = [s.getPath().getName() for s in fs.listStatus(folder) if s.isDirectory()]
