@@ -281,6 +281,18 @@ def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for late_message_audit over the view `valid_messages`
+# (valid bus messages with replays kept).
+LATE_MESSAGE_AUDIT_SQL = """
+select msg_id, bus_partition, bus_offset, event_time, watermark,
+       epoch_ms(watermark) - epoch_ms(event_time) lateness_ms
+from (select *, max(event_time) over (partition by bus_partition order by bus_offset, msg_id
+                                      rows between unbounded preceding and 1 preceding) - interval 10 second watermark
+      from valid_messages)
+where event_time < watermark
+"""
+
+
 def _strip(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 

@@ -1,10 +1,12 @@
-"""Telemetry aggregates compared with their reference SQL, run by DuckDB over the decoded rows."""
+"""Telemetry aggregates compared with their reference SQL, run by DuckDB over the decoded or valid rows."""
 
 import duckdb
 import pytest
 from compare import assert_same_rows
 
 from millstream.plans import telemetry as TJ
+from millstream.sources import telemetry as T
+from millstream.sources.tables import read_table
 
 CASES = {
     "alarm_code_daily": (TJ.alarm_code_daily, TJ.ALARM_CODE_DAILY_SQL),
@@ -18,6 +20,7 @@ CASES = {
     "daily_state_time": (TJ.daily_state_time, TJ.DAILY_STATE_TIME_SQL),
     "state_transition_counts": (TJ.state_transition_counts, TJ.STATE_TRANSITION_COUNTS_SQL),
     "latest_machine_state": (TJ.latest_machine_state, TJ.LATEST_MACHINE_STATE_SQL),
+    "late_message_audit": (TJ.late_message_audit, TJ.LATE_MESSAGE_AUDIT_SQL),
 }
 
 
@@ -30,11 +33,14 @@ def con(request, spark, data_root):
     TJ.decoded(spark, d).write.parquet(f"{folder}/telemetry")
     TJ.machine_states(spark, d).select(*TJ.STATE_COLUMNS, "arrival_ts").write.parquet(f"{folder}/states")
     TJ.state_segments(spark, d).write.parquet(f"{folder}/segments")
+    valid = T.valid_messages(read_table(spark, d, "bus_messages"))
+    valid.select("msg_id", "bus_partition", "bus_offset", "event_time").write.parquet(f"{folder}/valid")
     c = duckdb.connect()
     c.execute("SET TimeZone = 'UTC'")
     c.execute(f"create view telemetry as select * from read_parquet('{folder}/telemetry/*.parquet')")
     c.execute(f"create view machine_states as select * from read_parquet('{folder}/states/*.parquet')")
     c.execute(f"create view state_segments as select * from read_parquet('{folder}/segments/*.parquet')")
+    c.execute(f"create view valid_messages as select * from read_parquet('{folder}/valid/*.parquet')")
     return c, d
 
 
