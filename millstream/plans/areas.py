@@ -221,6 +221,14 @@ c as (select r.*, v.area, row_number() over (partition by r.report_no order by v
 select ip, area, make_timestamp((log_time - log_time % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
 from c where rn = 1 group by ip, area, log_time - log_time % 30000
 """
+AREA_DAILY_OUTPUT_LOCAL_SQL = f"""
+with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
+c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
+      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+select area, cast(make_timestamp((log_time + 28800000) * 1000) as date) local_day, count(distinct ip) machines,
+       count(*) reports, cast(sum(cnt) as bigint) parts
+from c where rn = 1 group by all
+"""
 SCRAP_RATE_BY_AREA_DAY_SQL = f"""
 with r as (select report_no, min(ip) ip, min(log_time) t, cast(min(cnt) as bigint) good, cast(0 as bigint) scrap
            from product_reports group by report_no),
