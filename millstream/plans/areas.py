@@ -170,7 +170,7 @@ def badges_per_area_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) for the jobs above, over the tables registered as views.
-_PARSED_VERSIONS = r"""
+PARSED_VERSIONS_SQL = r"""
 select version_id, ip, area, update_time,
        case when regexp_full_match(update_time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d{3})?')
             then try_strptime(update_time, ['%Y-%m-%d %H:%M:%S.%g', '%Y-%m-%d %H:%M:%S']) end update_ts
@@ -179,33 +179,33 @@ from machine_versions
 VERSION_TIME_PARSE_SQL = f"""
 select version_id, update_ts, epoch_ms(update_ts) update_ms, update_ts + interval 8 hours local_ts,
        strftime(update_ts + interval 8 hours, '%Y-%m-%d %H:%M:%S.%g') local_text
-from ({_PARSED_VERSIONS}) v
+from ({PARSED_VERSIONS_SQL}) v
 """
 AREA_CURRENT_SQL = f"""
 select ip, version_id, area, update_ts from (
   select *, row_number() over (partition by ip order by update_ts desc, version_id desc) rn
-  from ({_PARSED_VERSIONS}) v where update_ts is not null and ip is not null) where rn = 1
+  from ({PARSED_VERSIONS_SQL}) v where update_ts is not null and ip is not null) where rn = 1
 """
 AREA_HISTORY_SQL = f"""
 with e as (
   select * from (select *, row_number() over (partition by ip, update_ts order by version_id desc) rn
-                 from ({_PARSED_VERSIONS}) v where update_ts is not null and ip is not null) where rn = 1)
+                 from ({PARSED_VERSIONS_SQL}) v where update_ts is not null and ip is not null) where rn = 1)
 select ip, version_id, area, update_ts valid_from, lead(update_ts) over (partition by ip order by update_ts) valid_to from e
 """
 REPORT_AREA_ASOF_SQL = f"""
 with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
 c as (select r.*, v.area, v.version_id, v.update_time,
              row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
-      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+      from r join ({PARSED_VERSIONS_SQL}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
 select report_no, ip, log_time, cnt, area, version_id, update_time from c where rn = 1
 """
 SCRAP_REASON_BY_AREA_SQL = f"""
 with c as (select s.*, v.area, row_number() over (partition by s.scrap_id order by v.update_ts desc, v.version_id desc) rn
-           from scrap_reports s join ({_PARSED_VERSIONS}) v on s.ip = v.ip and epoch_ms(v.update_ts) <= s.scrap_time)
+           from scrap_reports s join ({PARSED_VERSIONS_SQL}) v on s.ip = v.ip and epoch_ms(v.update_ts) <= s.scrap_time)
 select area, reason_code, count(*) reports, cast(sum(qty) as bigint) qty from c where rn = 1 group by area, reason_code
 """
 VERSION_CONFLICTS_SQL = f"""
-with v as (select * from ({_PARSED_VERSIONS}) p),
+with v as (select * from ({PARSED_VERSIONS_SQL}) p),
 a as (select ip, update_ts, count(distinct coalesce(area, chr(0) || 'null')) n from v where update_ts is not null group by ip, update_ts)
 select version_id, ip, area, update_ts valid_from, reasons from (
   select v.version_id, v.ip, v.area, v.update_ts, list_filter([
@@ -217,14 +217,14 @@ select version_id, ip, area, update_ts valid_from, reasons from (
 AREA_OUTPUT_SQL = f"""
 with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
 c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
-      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+      from r join ({PARSED_VERSIONS_SQL}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
 select ip, area, make_timestamp((log_time - log_time % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
 from c where rn = 1 group by ip, area, log_time - log_time % 30000
 """
 AREA_DAILY_OUTPUT_LOCAL_SQL = f"""
 with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
 c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
-      from r join ({_PARSED_VERSIONS}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
+      from r join ({PARSED_VERSIONS_SQL}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.log_time)
 select area, cast(make_timestamp((log_time + 28800000) * 1000) as date) local_day, count(distinct ip) machines,
        count(*) reports, cast(sum(cnt) as bigint) parts
 from c where rn = 1 group by all
@@ -235,7 +235,7 @@ with r as (select report_no, min(ip) ip, min(log_time) t, cast(min(cnt) as bigin
 p as (select ip, t, good, scrap, 'g' || report_no k from r
       union all select ip, scrap_time, 0, qty, 's' || scrap_id from scrap_reports),
 c as (select p.*, v.area, row_number() over (partition by p.k order by v.update_ts desc, v.version_id desc) rn
-      from p join ({_PARSED_VERSIONS}) v on p.ip = v.ip and epoch_ms(v.update_ts) <= p.t)
+      from p join ({PARSED_VERSIONS_SQL}) v on p.ip = v.ip and epoch_ms(v.update_ts) <= p.t)
 select area, cast(make_timestamp(t * 1000) as date) "day", cast(coalesce(sum(good), 0) as bigint) good,
        cast(coalesce(sum(scrap), 0) as bigint) scrap,
        case when coalesce(sum(good), 0) + coalesce(sum(scrap), 0) > 0
