@@ -1,5 +1,6 @@
 """Pattern jobs against plain-Python sequential matchers, on the tables and on small built rows."""
 
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
@@ -100,8 +101,12 @@ def test_vshapes(spark, data_root, folder):
     def ts(ms):
         return datetime(1970, 1, 1) + timedelta(milliseconds=ms)
 
+    matches = Q.vshapes(tk)
     got = [tuple(r) for r in ticks.vshape_job(spark, d).collect()]
-    assert_same_rows(got, [(s, ts(a), ts(b), ts(c), t) for s, a, b, c, t in Q.vshapes(tk)])
+    assert_same_rows(got, [(s, ts(a), ts(b), ts(c), t) for s, a, b, c, t in matches])
+    per_day = Counter((s, ts(b).date()) for s, a, b, c, t in matches)
+    daily = [tuple(r) for r in ticks.vshape_daily(spark, d).collect()]
+    assert_same_rows(daily, [(s, day, n) for (s, day), n in per_day.items()])
 
 
 def test_vshape_in_order_drops_behind_ticks(spark, data_root):
