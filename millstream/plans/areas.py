@@ -221,6 +221,13 @@ c as (select r.*, v.area, row_number() over (partition by r.report_no order by v
 select ip, area, make_timestamp((log_time - log_time % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
 from c where rn = 1 group by ip, area, log_time - log_time % 30000
 """
+AREA_OUTPUT_ARRIVAL_TIME_SQL = f"""
+with r as (select report_no, min(ip) ip, epoch_ms(min(arrival_ts)) t, min(cnt) cnt from product_reports group by report_no),
+c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn
+      from r join ({PARSED_VERSIONS_SQL}) v on r.ip = v.ip and epoch_ms(v.update_ts) <= r.t)
+select ip, area, make_timestamp((t - t % 30000 + 30000) * 1000) window_end, cast(sum(cnt) as bigint) c_sum
+from c where rn = 1 group by ip, area, t - t % 30000
+"""
 AREA_DAILY_OUTPUT_LOCAL_SQL = f"""
 with r as (select report_no, min(ip) ip, min(log_time) log_time, min(cnt) cnt from product_reports group by report_no),
 c as (select r.*, v.area, row_number() over (partition by r.report_no order by v.update_ts desc, v.version_id desc) rn

@@ -26,6 +26,7 @@ CASES = {
     "area_history": (areas.area_history, areas.AREA_HISTORY_SQL),
     "report_area_asof": (areas.report_area_asof, areas.REPORT_AREA_ASOF_SQL),
     "area_daily_output_local": (areas.area_daily_output_local, areas.AREA_DAILY_OUTPUT_LOCAL_SQL),
+    "area_output_arrival_time": (areas.area_output_arrival_time, areas.AREA_OUTPUT_ARRIVAL_TIME_SQL),
     "scrap_reason_by_area": (areas.scrap_reason_by_area, areas.SCRAP_REASON_BY_AREA_SQL),
     "version_conflicts": (areas.version_conflicts, areas.VERSION_CONFLICTS_SQL),
     "file_to_bus_job": (logs.file_to_bus_job, logs.FILE_TO_BUS_SQL),
