@@ -244,6 +244,11 @@ _PARTS = (
     "union all select 'scrap', scrap_id, ip, scrap_time, qty from scrap_reports"
 )
 REPORT_DEDUP_SQL = _UNIQUE_REPORTS
+REPORT_FANOUT_SQL = f"""
+with r as ({_UNIQUE_REPORTS})
+select 'map1' tag, report_no, ip, log_time, cnt from r
+union all select 'map2', report_no, ip, log_time, cnt from r
+"""
 PARTS_TOTAL_SQL = f"""
 select ip, cast(sum(parts) filter (where source = 'good') as bigint) good,
        cast(sum(parts) filter (where source = 'scrap') as bigint) scrap,

@@ -11,6 +11,7 @@ TABLES = ["product_reports", "scrap_reports", "machine_versions", "operator_scan
 
 CASES = {
     "report_dedup": (reports.report_dedup, reports.REPORT_DEDUP_SQL),
+    "report_fanout": (reports.report_fanout, reports.REPORT_FANOUT_SQL),
     "parts_total": (reports.parts_total, reports.PARTS_TOTAL_SQL),
     "parts_running_total": (reports.parts_running_total, reports.PARTS_RUNNING_TOTAL_SQL),
     "good_scrap_cogroup": (reports.good_scrap_cogroup, reports.GOOD_SCRAP_COGROUP_SQL),
@@ -56,3 +57,14 @@ def test_query_equals_sql(spark, data_root, folder, name):
     quoted = ", ".join(f'"{x}"' for x in cols)
     rel = con.execute(f"select {quoted} from ({sql}) q").fetchall()
     assert_same_rows(got, rel)
+
+
+def test_fanout_writes_each_tag_to_its_own_output(spark, data_root, scratch):
+    data_dir = f"{data_root}/odd"
+    reports.write_fanout(spark, data_dir, f"{scratch}/map1", f"{scratch}/map2")
+    con = duck(data_dir)
+    for tag in ("map1", "map2"):
+        got = [tuple(r) for r in spark.read.parquet(f"{scratch}/{tag}").select(
+            "tag", "report_no", "ip", "log_time", "cnt").collect()]
+        exp = con.execute(f"select * from ({reports.REPORT_FANOUT_SQL}) q where tag = '{tag}'").fetchall()
+        assert_same_rows(got, exp)
