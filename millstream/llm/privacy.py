@@ -5,8 +5,9 @@ stands beside an entity can reveal it as well: if nearly every occurrence of a
 word lies next to one entity, whoever reads the word knows the entity.  The
 corpus tells: with p = P(entity near | word), -log2(p) bits of doubt remain.
 Words that leave little doubt are generalised, and those that leave hardly any
-are removed.  An entity must be met in several different surroundings, so that
-copies of one passage prove nothing.
+are removed.  Word and entity must be met in several different surroundings,
+and in a new one at least every other time, so that copies of one passage prove
+nothing.
 """
 
 from __future__ import annotations
@@ -70,10 +71,11 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def neighbours(text: str, start: int, end: int) -> list[str]:
-    """Up to NEAR words before and after a span, as far as they end within 200 characters of it."""
+def neighbours(text: str, start: int, end: int) -> list[tuple[str, str]]:
+    """Up to NEAR words before and after a span, within 200 characters of it, each with the closest word on the other side."""
     before = WORD.findall(text[max(0, start - 200) : start])[-NEAR:]
-    return before + WORD.findall(text[end : end + 200])[:NEAR]
+    after = WORD.findall(text[end : end + 200])[:NEAR]
+    return [(w, "".join(after[:1])) for w in before] + [(w, "".join(before[-1:])) for w in after]
 
 
 def _span_lists(rows: list[list[tuple]]) -> pa.Array:
@@ -81,17 +83,17 @@ def _span_lists(rows: list[list[tuple]]) -> pa.Array:
 
 
 def near_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """(entity, term, surrounding, n): how often each word stands by each entity, by hash of the surrounding words."""
+    """(entity, term, surrounding, n): how often each word stands by each entity, by hash of the word on the entity's other side."""
 
     def scan(batches):
         for _, texts in text_slices(batches):
             values, terms, around = [], [], []
             for text in texts.to_pylist():
                 for start, end, _ in entities(text):
-                    words = neighbours(text, start, end)
-                    values += [text[start:end].lower()] * len(words)
-                    terms += words
-                    around += [" ".join(words)] * len(words)
+                    for word, other in neighbours(text, start, end):
+                        values.append(text[start:end].lower())
+                        terms.append(word)
+                        around.append(other)
             hashes = split_words(pa.array(terms, pa.string()), ALNUM).hashes
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(hashes.view(np.int64)), pa.array(around, pa.string())], names=["entity", "term", "around"])
 
@@ -119,7 +121,7 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", surroundings: int =
     Every document counts.  `remove` marks those that leave at most `remove_bits`.
     """
     pairs = near_words(docs, text_col).groupBy("entity", "term").agg(F.count("*").alias("met"), F.sum("n").alias("n"))
-    near = pairs.where(F.col("met") >= surroundings).groupBy("term").agg(F.max("n").alias("n"))
+    near = pairs.where((F.col("met") >= surroundings) & (2 * F.col("met") >= F.col("n"))).groupBy("term").agg(F.max("n").alias("n"))
     if checkpoint_dir(docs.sparkSession):
         near = near.checkpoint()
     totals = near.select("term", F.lit(0).cast("long").alias("total"))
