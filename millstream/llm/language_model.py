@@ -15,7 +15,8 @@ a word in a restaurant together, given everybody else's tables.  Probabilities
 are averaged over the last sweeps.
 
 Texts are scored where the tables are: each bucket gets the tokens of its
-words, packed, and returns one sum for each text.
+words, packed, and returns one sum for each text.  Buckets with very frequent
+words are copied to several tasks, among which their tokens are dealt.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ from millstream.sources.tables import read_table
 
 CONTEXTS = 1 << 16
 BUCKET_BYTES = 32 << 20
+TASK_TOKENS = 8 << 20
 SWEEPS, AVERAGED = 3, 2
 DRAWS = 4
 DISCOUNT, STRENGTH = 0.75, 1.0
@@ -215,7 +217,19 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     spark, buckets, totals = docs.sparkSession, model.buckets, model.totals
     known = spark.sparkContext.broadcast((totals, model.sweeps))
     id_type = docs.schema[id_col].dataType.simpleString()
-    names = ["bucket", "words", "sizes", "contexts", "counts", "texts", "ids"]
+    names = ["bucket", "words", "sizes", "contexts", "counts", "task", "texts", "ids"]
+
+    def weigh(batches):
+        for batch in batches:
+            n = [int(np.frombuffer(x.as_py(), np.int32).sum(dtype=np.int64)) for x in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x // TASK_TOKENS + 1 for x in n], pa.int32())], names=["bucket", "tasks"])
+
+    # Training texts tell how many tokens to expect in each bucket.
+    weights = model.counts.select("bucket", "counts").mapInArrow(weigh, "bucket int, tasks int").checkpoint()
+    tasks = np.ones(buckets, np.int64)
+    for r in weights.where("tasks > 1").collect():
+        tasks[r.bucket] = r.tasks
+    copies = model.counts.join(weights, "bucket").select(*model.counts.columns, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
 
     def deal(batches):
         for part, texts in text_slices(batches):
@@ -226,7 +240,9 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             n = packed.num_rows
             rows = pa.array([part.column(0).to_pylist()] * n, pa.list_(part.column(0).type))
             ids = pa.array([part.column(1).to_pylist()] * n, pa.list_(part.column(1).type))
-            yield pa.RecordBatch.from_arrays([*packed.columns, rows, ids], names=names)
+            chance = (part.column(0)[0].as_py() * 0x9E3779B97F4A7C15 % (1 << 64)) >> 33
+            task = pa.array(chance % tasks[packed.column(0).to_numpy()], pa.int32())
+            yield pa.RecordBatch.from_arrays([*packed.columns, task, rows, ids], names=names)
 
     def score(asked: pa.Table, model_rows: pa.Table) -> pa.Table:
         totals, sweeps = known.value
@@ -267,8 +283,8 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     kinds = [pa.int64(), docs.select(id_col).limit(0).toArrow().schema[0].type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
     empty = list(zip(["row", "id", "n_tokens", "n_known", "base_score", "score"], kinds, strict=True))
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), text_col)
-    asked = rows.mapInArrow(deal, f"{PACKED}, texts array<long>, ids array<{id_type}>")
-    parts = asked.groupBy("bucket").cogroup(model.counts.groupBy("bucket")).applyInArrow(score, f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double")
+    asked = rows.mapInArrow(deal, f"{PACKED}, task int, texts array<long>, ids array<{id_type}>")
+    parts = asked.groupBy("bucket", "task").cogroup(copies.groupBy("bucket", "task")).applyInArrow(score, f"row long, id {id_type}, n_tokens long, n_known long, base_score double, score double")
     sums = [F.sum(name).alias(name) for name in ("n_tokens", "n_known", "base_score", "score")]
     return parts.groupBy("row", "id").agg(*sums).drop("row").withColumnRenamed("id", id_col)
 

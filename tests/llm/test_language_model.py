@@ -8,9 +8,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from millstream.llm import language_model
 from millstream.llm.language_model import document_scores, learn, score_texts, seat
 
 
+def test_tokens_of_frequent_words_are_dealt_out(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, f"a b a x{i} b") for i in range(50)], "doc_id long, text string").repartition(5)
+    model = learn(docs)
+    whole = sorted(score_texts(docs, model).collect())
+    monkeypatch.setattr(language_model, "TASK_TOKENS", 20)
+    assert [r.score for r in sorted(score_texts(docs, model).collect())] == pytest.approx([r.score for r in whole])
+
+
 def test_next_word_probabilities_sum_to_one(spark):
     texts = ["a b a b c", "a b", "c c c a", None, "", "A  b\na"] * 3
     docs = spark.createDataFrame([(i % 7, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, n_tokens int")
