@@ -16,7 +16,7 @@ MARKER = '"topic"'
 
 def clean_line() -> F.Column:
     """The line with one trailing carriage return removed."""
-    return F.regexp_replace(F.col("line"), "\r$", "")
+    return F.regexp_replace(F.col("line"), "\r\\z", "")
 
 
 def lines_with_files(lines: DataFrame, files: DataFrame) -> DataFrame:

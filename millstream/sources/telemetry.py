@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millstream.functions.timefmt import parse_wire_time
-from millstream.session import spread
 
 DECODED_COLUMNS = [
     "msg_id", "bus_partition", "bus_offset", "arrival_ts", "ip", "machine_id", "event_time",
@@ -34,13 +33,26 @@ def _kind(v: Column, field: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{field}", "variant"))
 
 
+def is_one_object(text: Column) -> Column:
+    """Whether a text is one JSON object with nothing after it.
+
+    Spark's parser ignores what follows the first value.  Where a brace closes
+    before the end, the text must therefore also parse as the only element of a
+    list and as the value of a field.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    alone = listed.isNotNull() & F.try_variant_get(listed, "$[1]", "variant").isNull()
+    whole = alone & F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (~text.rlike(r"\}[\s\S]*\}") | whole)
+
+
 def parse_messages(bus: DataFrame) -> DataFrame:
     """Every bus message with its decoded fields and `reason` (null when valid)."""
     v = F.col("_v")
     # The text is parsed once per message, inside a one-row generator: checks on
     # the parsed fields then cannot be pushed below it (a pushed-down filter
     # would repeat the parse for every field it reads).
-    as_object = F.when(F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*$"), F.try_parse_json(F.col("value")))
+    as_object = F.when(is_one_object(F.col("value")), F.try_parse_json(F.col("value")))
     parsed = bus.select("*", F.inline(F.array(F.struct(as_object.alias("_v")))))
     ip_kind = _kind(v, "ip")
     time_kind = _kind(v, "time")
@@ -75,12 +87,12 @@ def parse_messages(bus: DataFrame) -> DataFrame:
 
 def rejects(bus: DataFrame) -> DataFrame:
     """Messages that cannot be decoded, every copy, with the first reason that applies."""
-    return parse_messages(spread(bus)).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
+    return parse_messages(bus).where(F.col("reason").isNotNull()).select(*REJECT_COLUMNS)
 
 
 def valid_messages(bus: DataFrame) -> DataFrame:
     """Decodable messages, replayed copies included."""
-    return parse_messages(spread(bus)).where(F.col("reason").isNull())
+    return parse_messages(bus).where(F.col("reason").isNull())
 
 
 def drop_replays(bus: DataFrame) -> DataFrame:
