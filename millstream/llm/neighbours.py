@@ -28,6 +28,7 @@ DEGREE = 32
 BEAM = 96
 SLACK = 1.2
 QUERY_BLOCK = 4096
+OPENED = 4  # nodes that a search opens at once
 
 
 class Graph(NamedTuple):
@@ -45,19 +46,25 @@ def lengthen(vectors: np.ndarray) -> np.ndarray:
 def beam_search(graph: Graph, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """(nodes, inner products) of the `beam` best nodes found for each query, best first; -1 where there are fewer."""
     n, rows = len(queries), np.arange(len(queries))[:, None]
-    seen = np.zeros((n, len(graph.points)), bool)
+    seen = np.zeros((n, len(graph.points)), np.int16)
     nodes, done = np.full((n, beam), -1), np.ones((n, beam), bool)
     scores = np.full((n, beam), -np.inf, np.float32)
-    nodes[:, 0], done[:, 0], seen[:, graph.start] = graph.start, False, True
+    nodes[:, 0], done[:, 0], seen[:, graph.start] = graph.start, False, 1
     scores[:, 0] = queries @ graph.points[graph.start]
     active = np.arange(n)
     while len(active):
-        step = np.argmin(done[active], axis=1)  # the best node not yet opened
-        done[active, step] = True
-        near = graph.edges[nodes[active, step]]
-        new = (near >= 0) & ~seen[active[:, None], near]
-        which, column = np.nonzero(new)
-        seen[active[which], near[which, column]] = True
+        row = active[:, None]
+        step = np.argsort(done[active], axis=1, kind="stable")[:, :OPENED]  # the best nodes not yet opened
+        fresh = ~done[row, step]
+        done[row, step] = True
+        near = np.where(fresh[:, :, None], graph.edges[nodes[row, step]], -1).reshape(len(active), -1)
+        which, column = np.nonzero((near >= 0) & (seen[row, near] == 0))
+        place = active[which], near[which, column]
+        seen[place] = column + 1
+        once = seen[place] == column + 1  # a node that several others lead to counts once
+        which, column = which[once], column[once]
+        new = np.zeros(near.shape, bool)
+        new[which, column] = True
         found = np.full(near.shape, -np.inf, np.float32)
         found[which, column] = np.einsum("ij,ij->i", graph.points[near[which, column]], queries[active[which]])
         all_scores = np.concatenate([scores[active], found], axis=1)
