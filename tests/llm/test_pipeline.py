@@ -25,3 +25,17 @@ def test_each_decision_takes_effect(spark, scratch):
     assert kept == [[1, 2, 3, 3, 6, 7], [1, 3, 6, 7], [1, 3, 7], [1, 3, 7]]
     assert {r.doc_id: r.text for r in table.collect()}[7].endswith(" [EMAIL]")
     assert all(r.ids for r in corpus_pipeline.STAGES[-1][1](spark, table, scratch).collect())
+
+
+def test_odd_rows_keep_their_columns(spark, scratch):
+    text = lambda k: " ".join(f"word{k}x{i} the and" for i in range(30))
+    rows = [(1, text(1), "en", 5, "a"), (1, text(2), "en", 6, "b"), (None, text(3), "en", 7, "c"), (None, text(4) + " x@example.com", None, 8, "d"), (2, text(3) + " more", "en", 9, "e")]
+    schema = "doc_id long, text string, lang string, id int, row string"
+    table = spark.createDataFrame(rows, schema)
+    spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        stage(spark, table, scratch).write.parquet(f"{scratch}/{name}")
+        table = spark.read.parquet(f"{scratch}/{name}")
+    assert sorted((r.id, r.row, r.doc_id, r.lang) for r in table.collect()) == [(5, "a", 1, "en"), (6, "b", 1, "en"), (8, "d", None, "en"), (9, "e", 2, "en")]
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        assert stage(spark, table.limit(0), scratch).collect() == [], name
