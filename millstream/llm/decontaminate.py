@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import ALNUM, Words, split_words, text_slices
+from millstream.llm.text import ALNUM, LARGE_SLICE, Words, split_words, text_slices
 from millstream.session import checkpoint_dir
 from millstream.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = WINDOW, reach: i
         more = k + 1 < blocks
 
         def search(batches, phrases=phrases, more=more):
-            for part, texts in text_slices(batches):
+            for part, texts in text_slices(batches, LARGE_SLICE):
                 words = split_words(texts, ALNUM)
                 spans = search_slice(words, phrases.value, reach)
                 body = texts if more else pa.nulls(len(texts), pa.string())

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import SPACED, split_words, text_slices
+from millstream.llm.text import LARGE_SLICE, SPACED, split_words, text_slices
 from millstream.sources.tables import read_table
 
 CONTEXTS = 1 << 16
@@ -83,7 +83,7 @@ def count_pairs(docs: DataFrame, text_col: str, buckets: int) -> DataFrame:
     """Packed counts of (word, context), a row for each bucket."""
 
     def count(batches):
-        for _, texts in text_slices(batches):
+        for _, texts in text_slices(batches, LARGE_SLICE):
             hashes, contexts, _ = tokens(texts)
             order = np.lexsort((contexts, hashes))
             hashes, contexts = hashes[order], contexts[order]
@@ -232,7 +232,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
     copies = model.counts.join(weights, "bucket").select(*model.counts.columns, F.explode(F.sequence(F.lit(0), F.col("tasks") - 1)).alias("task"))
 
     def deal(batches):
-        for part, texts in text_slices(batches):
+        for part, texts in text_slices(batches, LARGE_SLICE):
             hashes, contexts, bounds = tokens(texts)
             text = np.repeat(np.arange(len(texts)), np.diff(bounds))
             order = np.argsort(hashes, kind="stable")

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import ALNUM, split_words, text_slices
+from millstream.llm.text import ALNUM, split_words, text_bytes, text_slices
 from millstream.session import checkpoint_dir
 from millstream.sources.tables import read_table
 
@@ -115,6 +115,25 @@ def _places(hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return at, place[at]
 
 
+def add_terms(spans: list[list[tuple]], texts: pa.Array, hidden: np.ndarray, remove: np.ndarray) -> None:
+    """Add the texts' words that are among the sorted terms to their spans, unless a span covers them already."""
+    words = split_words(texts, ALNUM)
+    at, place = _places(words.hashes.view(np.int64), hidden)
+    doc = np.searchsorted(words.bounds, at, side="right") - 1
+    data, begins = text_bytes(texts)
+    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # characters before each byte
+    covered = np.zeros(chars[-1] + 1, int)
+    for row, begin in zip(spans, chars[begins].tolist(), strict=False):
+        for start, end, _ in row:
+            covered[begin + start + 1 : begin + end + 1] = 1
+    covered = np.cumsum(covered)
+    first, last = chars[words.starts[at]], chars[words.ends[at]]
+    free = covered[first] == covered[last]
+    begin = chars[begins[doc]]
+    for d, start, end, gone in zip(*(x[free].tolist() for x in (doc, first - begin, last - begin, remove[place])), strict=True):
+        spans[d].append((start, end, "removed" if gone else "term"))
+
+
 def revealing_terms(docs: DataFrame, text_col: str = "text", surroundings: int = SURROUNDINGS, generalise_bits: float = GENERALISE_BITS, remove_bits: float = REMOVE_BITS) -> DataFrame:
     """(term, remove): hashes of the words after which at most `generalise_bits` of doubt about some entity remain.
 
@@ -153,28 +172,16 @@ def find_private(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text
     id_type = docs.schema[id_col].dataType.simpleString()
     schema = f"id {id_type}, spans {SPANS}, body string"
 
-    def base(batches):
-        for part, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), _span_lists([entities(t) for t in texts.to_pylist()]), part.column(1)], names=["id", "spans", "body"])
-
-    found = docs.select(F.col(id_col), F.col(text_col).cast("string")).mapInArrow(base, schema)
-    for block in term_blocks(terms):
+    found = docs.select(F.col(id_col).alias("id"), F.lit(None).cast(SPANS).alias("spans"), F.col(text_col).cast("string").alias("body"))
+    for block in term_blocks(terms) or [None]:
 
         def mark(batches, block=block):
-            hidden, remove = block.value
             for part, texts in text_slices(batches):
-                words = split_words(texts, ALNUM)
-                at, place = _places(words.hashes.view(np.int64), hidden)
-                doc = np.searchsorted(words.bounds, at, side="right") - 1
-                spans = part.column(1).to_pylist()
-                body = {d: texts[int(d)].as_py().encode() for d in np.unique(doc)}
-                begins = np.concatenate([[0], np.cumsum([len(t.as_buffer()) if t.is_valid else 0 for t in texts])])
-                for d, start, end, gone in zip(doc, words.starts[at] - begins[doc], words.ends[at] - begins[doc], remove[place], strict=True):
-                    first = len(body[d][:start].decode())
-                    last = first + len(body[d][start:end].decode())
-                    if not any(s["start"] < last and first < s["end"] for s in spans[d]):
-                        spans[d].append({"start": first, "end": last, "kind": "removed" if gone else "term"})
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(spans, pa.list_(SPAN_TYPE)), part.column(2)], names=["id", "spans", "body"])
+                # The first pass finds the entities; further ones add the terms of their block.
+                spans = [entities(t) for t in texts.to_pylist()] if part.column(1).null_count else [[(s["start"], s["end"], s["kind"]) for s in row] for row in part.column(1).to_pylist()]
+                if block:
+                    add_terms(spans, texts, *block.value)
+                yield pa.RecordBatch.from_arrays([part.column(0), _span_lists(spans), part.column(2)], names=["id", "spans", "body"])
 
         found = found.mapInArrow(mark, schema)
     return found.select(F.col("id").alias(id_col), ordered("spans").alias("spans"), cleaned("body", "spans").alias("clean"))

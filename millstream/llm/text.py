@@ -13,7 +13,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+LARGE_SLICE = 4 << 20  # where each slice has a fixed cost, or counts that shrink as it grows
 SPACE = 32
 
 
