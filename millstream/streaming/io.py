@@ -85,6 +85,17 @@ def subfolders(spark: SparkSession, path: str, prefix: str = "") -> list[str]:
     return sorted(n for n in names if n.startswith(prefix))
 
 
+def finished(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers n of the folders `<prefix><n>` under `path` whose write came to its end, in order.
+
+    A write that was killed leaves a folder without its success marker.
+    """
+    jvm = spark.sparkContext._jvm
+    _, fs = _file_system(spark, path)
+    names = subfolders(spark, path, prefix)
+    return sorted(int(n[len(prefix):]) for n in names if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path}/{n}/_SUCCESS")))
+
+
 def scratch_folder(spark: SparkSession, purpose: str, root: str | None = None) -> str:
     """A new folder under `root`, else under the session's shared checkpoint folder."""
     base = root or checkpoint_dir(spark)

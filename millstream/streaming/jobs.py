@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
 from millstream.sources import telemetry as T
-from millstream.streaming.io import append_batch, run_available, scratch_folder, subfolders, table_stream
+from millstream.streaming.io import append_batch, finished, run_available, scratch_folder, subfolders, table_stream
 
 THIRTY_SECONDS = "30 seconds"
 
@@ -110,7 +110,7 @@ def start_upsert(stream: DataFrame, table_dir: str, checkpoint: str, keys: list[
         spark = batch.sparkSession
         import os
 
-        versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, table_dir, "version="))
+        versions = finished(spark, table_dir, "version=")
         cur = versions[-1] if versions else None
         if cur is not None and cur >= batch_id + 1:
             return  # this batch is already merged
@@ -129,7 +129,7 @@ def start_upsert(stream: DataFrame, table_dir: str, checkpoint: str, keys: list[
 
 def read_upserted(spark: SparkSession, table_dir: str) -> DataFrame:
     """The newest version of a table kept by `start_upsert`."""
-    versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, table_dir, "version="))
+    versions = finished(spark, table_dir, "version=")
     return spark.read.parquet(f"{table_dir.rstrip('/')}/version={versions[-1]}")
 
 
@@ -227,10 +227,15 @@ def start_pattern_stream(
          still to come, and none that was written;
       3. matches whose `match_time` is behind the new watermark are final and
          are written into `matches/batch=<id>`, the order position of each
-         one's last row into `resume/batch=<id>`.
+         one's last row into `resume/batch=<id>`;
+      4. machines with matches that are not final yet are noted in
+         `pending/batch=<id>` and matched again in the next batch, whether or
+         not they send anything more.
     The newest event time is read from the newest day of the history alone.
-    A retried batch rewrites only its own folders; progress and the history
-    survive restarts through the checkpoint and the tables.
+    The one that a batch starts from is kept in `newest/batch=<id>` before the
+    batch is merged, so that a retried batch accepts the same rows; it rewrites
+    only its own folders.  Progress and the history survive restarts through
+    the checkpoint and the tables.
     """
     import os
 
@@ -239,6 +244,8 @@ def start_pattern_stream(
     history = os.path.join(work_dir, "history")
     out = os.path.join(work_dir, "matches")
     resume = os.path.join(work_dir, "resume")
+    pending = os.path.join(work_dir, "pending")
+    newest = os.path.join(work_dir, "newest")
     lateness = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness_ms / 1000.0))
     position = F.struct(*order)
 
@@ -254,7 +261,9 @@ def start_pattern_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before = newest_event_time(spark)
+        if batch_id not in finished(spark, newest, "batch="):
+            append_batch(spark.createDataFrame([(newest_event_time(spark),)], "event_time timestamp"), newest, batch_id)
+        before = spark.read.parquet(os.path.join(newest, f"batch={batch_id}")).first()[0]
         valid = T.valid_messages(batch)
         if before is not None:
             late = valid.where(F.col("event_time") < F.lit(before) - lateness).select("msg_id")
@@ -265,7 +274,11 @@ def start_pattern_stream(
         if latest is None:
             return
         rows = spark.read.parquet(history).select(*T.DECODED_COLUMNS)
-        touched = T.valid_messages(batch).select(*keys).distinct()
+        touched = T.valid_messages(batch).select(*keys)
+        waiting = [b for b in finished(spark, pending, "batch=") if b < batch_id]
+        if waiting:
+            touched = touched.unionByName(spark.read.parquet(os.path.join(pending, f"batch={waiting[-1]}")))
+        touched = touched.distinct()
         mine = rows.join(touched, same_keys(rows, touched), "left_semi")
         earlier = [os.path.join(resume, p) for p in subfolders(spark, resume, "batch=") if p != f"batch={batch_id}"]
         if earlier:
@@ -276,8 +289,10 @@ def start_pattern_stream(
             last = last.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], "_resume")
             mine = mine.join(last, same_keys(mine, last, names), "left")
             mine = mine.where(F.col("_resume").isNull() | (position > F.col("_resume"))).select(*T.DECODED_COLUMNS)
-        final = match(mine).where(F.col(match_time) < F.lit(latest) - lateness)
-        append_batch(final, out, batch_id)
+        found = cut_lineage(match(mine))
+        is_final = F.col(match_time) < F.lit(latest) - lateness
+        append_batch(found.where(is_final), out, batch_id)
+        append_batch(found.where(~is_final).select(*keys).distinct(), pending, batch_id)
         written = spark.read.parquet(os.path.join(out, f"batch={batch_id}")).select(*keys, match_id)
         ends_now = written.join(mine.select(F.col("msg_id").alias(match_id), position.alias("_end")), match_id)
         append_batch(ends_now.select(*keys, "_end"), resume, batch_id)
@@ -354,7 +369,7 @@ def index_documents(docs: DataFrame, index_dir: str, id_col: str, run_id: int) -
     import os
 
     spark = docs.sparkSession
-    versions = sorted(int(p.split("=")[1]) for p in subfolders(spark, index_dir, "version="))
+    versions = finished(spark, index_dir, "version=")
     new = docs
     if versions and versions[-1] > run_id:
         return
