@@ -22,6 +22,10 @@ CANDIDATE = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+=*"
 BESIDE = 40  # characters on either side
 DICTIONARY = 2000
 MAX_LABELLED = 50_000
+# The end of what comes before a value that is assigned, and what may stand between its name and the value.
+ASSIGNS = "[:=]>?\\s*((?i:bearer|basic|token)\\s+)?[\"'`]?$"
+BETWEEN = "^[\"'`]?\\s*[:=]*" + ASSIGNS.replace("[:=]", "", 1)
+TELLING = "(secret|token|passw|pwd|key|auth|credential)\\w*[\"'`]?\\s*[:=]*" + ASSIGNS + "|\\bbearer\\s+$"
 FEATURES = ["length", "digits", "capitals", "changes", "variety", "covered", "in_path", "test_path", "quoted", "assigned", "named"]
 
 
@@ -32,9 +36,11 @@ def frequent_words(docs: DataFrame, text_col: str = "text", size: int = DICTIONA
 
 
 def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """(id, nth, value, before, after, path) for each run of 16 or more characters of keys that has both letters and digits.
+    """(id, nth, value, before, after, path) for each run of 16 or more characters of keys, long words and paths included.
 
-    `nth` counts the runs of a text from 0.  Null and empty texts have none.
+    `nth` counts the runs of a text from 0.  `before` and `after` end at the
+    next run, but a run that names the value belongs to what is before it.
+    Null and empty texts have none.
     """
     path = F.col(path_col) if path_col else F.lit("")
     found = docs.select(
@@ -43,9 +49,12 @@ def candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         F.regexp_extract_all(text_col, F.lit(CANDIDATE), 0).alias("values"),
         F.transform(F.split(text_col, CANDIDATE, -1), lambda x: F.struct(F.left(x, F.lit(BESIDE)).alias("first"), F.right(x, F.lit(BESIDE)).alias("last"))).alias("between"),
     )
-    rows = found.select("id", "path", "between", F.posexplode("values").alias("nth", "value"))
-    rows = rows.select("id", "nth", "value", F.get("between", F.col("nth"))["last"].alias("before"), F.get("between", F.col("nth") + 1)["first"].alias("after"), "path")
-    return rows.where(F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]"))
+    names = F.concat(F.array(F.lit("")), F.transform("values", lambda x: F.right(x, F.lit(BESIDE))))
+    runs = F.arrays_zip(F.col("values").alias("value"), names.alias("name"), F.col("between.last").alias("before"), F.slice("between.first", 2, F.size("values") + 1).alias("after"))
+    rows = found.where(F.size("values") > 0).select("id", "path", F.posexplode(runs).alias("nth", "run")).select("id", "path", "nth", "run.*").where(F.col("value").isNotNull())
+    named = F.concat("name", "before")
+    before = F.when(F.col("before").rlike(BETWEEN) & named.rlike(ASSIGNS), F.right(named, F.lit(BESIDE))).otherwise(F.col("before"))
+    return rows.select("id", "nth", "value", before.alias("before"), "after", "path")
 
 
 def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -74,9 +83,11 @@ def with_features(found: DataFrame, dictionary: list[str]) -> DataFrame:
 def train_forest(findings: DataFrame, dictionary: list[str], label_col: str = "real", max_labelled: int = MAX_LABELLED) -> RandomForestClassificationModel | None:
     """A forest from labelled candidates (1: a secret, 0: a false finding); none without findings of both kinds.
 
-    At most `max_labelled` findings are used, taken in order of a hash.
+    At most `max_labelled` findings are used, half of them of each kind, taken
+    in order of a hash: secrets are rare and would be missing among the others.
     """
-    rows = findings.where(F.col(label_col).isin(0, 1)).orderBy(F.xxhash64("value", "before"), "id", "nth").limit(max_labelled)
+    some = lambda label: findings.where(F.col(label_col) == label).orderBy(F.xxhash64("value", "before"), "id", "nth").limit(max_labelled // 2)
+    rows = some(0).unionByName(some(1))
     rows = with_features(rows, dictionary).select(*FEATURES, F.col(label_col).cast("double").alias("label")).checkpoint()
     if rows.select("label").distinct().count() < 2:
         return None
@@ -93,10 +104,16 @@ def score_findings(found: DataFrame, forest: RandomForestClassificationModel | N
 
 
 def labelled_by_form(found: DataFrame) -> DataFrame:
-    """First labels where nobody has looked at findings: quoted values assigned to a telling name are secrets, values outside quotes are not."""
+    """First labels where nobody has looked at findings.
+
+    Values with letters and digits that are given to a telling name are
+    secrets, in quotes or not.  Other values outside quotes are not, and
+    neither are plain words, numbers and paths.  The rest has no label.
+    """
     quoted = F.col("before").rlike("[\"'`]$") & F.col("after").rlike("^[\"'`]")
-    named = F.lower("before").rlike("(secret|token|passw|pwd|key|auth|credential)\\w*\\s*[:=]\\s*[\"'`]$")
-    return found.withColumn("real", F.when(quoted & named, 1).when(~quoted, 0))
+    mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
+    named = F.lower("before").rlike(TELLING)
+    return found.withColumn("real", F.when(named & mixed, 1).when(~named & ~(quoted & mixed), 0))
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
