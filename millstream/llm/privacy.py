@@ -1,30 +1,32 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses and numbers are protected entities that their form shows.  What
-stands beside an entity can reveal it as well: if nearly every occurrence of a
-word lies next to one entity, whoever reads the word knows the entity.  The
-corpus tells: with p = P(entity near | word), -log2(p) bits of doubt remain.
-Words that leave little doubt are generalised, and those that leave hardly any
-are removed.  Word and entity must be met in several different surroundings,
-and in a new one at least every other time, so that copies of one passage prove
-nothing.
+stands beside an entity in its sentence can reveal it as well: if nearly every
+occurrence of a word lies near one entity, whoever reads the word knows the
+entity.  The corpus tells: with p = P(entity near | word), -log2(p) bits of
+doubt remain.  Words that leave little doubt are generalised, and those that
+leave hardly any are removed.  A sentence counts once for each different pair
+of sentences around it, so that copies of one passage prove nothing, while a
+signature under different letters does.
 """
 
 from __future__ import annotations
 
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import ALNUM, split_words, text_bytes, text_slices
+from millstream.llm.text import ALNUM, Words, mix, split_words, text_bytes, text_slices
 from millstream.session import checkpoint_dir
 from millstream.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
 NEAR = 3  # words on either side
+LONGEST = 200  # words; a longer sentence, such as a table, is taken in pieces
 SURROUNDINGS = 3
 GENERALISE_BITS = 1.0
 REMOVE_BITS = 0.25
@@ -36,7 +38,6 @@ LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz012345678
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-WORD = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
 
 SPANS = "array<struct<start:int,end:int,kind:string>>"
 SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
@@ -71,11 +72,54 @@ def entities(text: str) -> list[tuple[int, int, str]]:
     return found
 
 
-def neighbours(text: str, start: int, end: int) -> list[tuple[str, str]]:
-    """Up to NEAR words before and after a span, within 200 characters of it, each with the closest word on the other side."""
-    before = WORD.findall(text[max(0, start - 200) : start])[-NEAR:]
-    after = WORD.findall(text[end : end + 200])[:NEAR]
-    return [(w, "".join(after[:1])) for w in before] + [(w, "".join(before[-1:])) for w in after]
+class Sentences(NamedTuple):
+    """The sentences of some texts, one after the other."""
+
+    words: Words
+    of: np.ndarray  # the sentence of each word
+    bounds: np.ndarray  # sentence s has the words bounds[s] to bounds[s + 1]
+    marks: np.ndarray  # a hash of each sentence and the ones beside it in its text
+
+
+def split_sentences(texts: pa.Array) -> Sentences:
+    """Sentences end at a full stop, question or exclamation mark before white space, and after LONGEST words."""
+    words = split_words(texts, ALNUM)
+    data, _ = text_bytes(texts)
+    n = len(words.hashes)
+    if not n:
+        return Sentences(words, np.zeros(0, int), np.zeros(1, int), np.zeros(0, np.uint64))
+    stops = np.flatnonzero(np.isin(data[:-1], list(b".!?")) & np.isin(data[1:], list(b" \t\n\r")))
+    opens = np.zeros(n + 1, bool)
+    opens[np.searchsorted(words.starts, stops)] = True
+    opens[words.bounds] = True
+    first = np.flatnonzero(opens[:n])
+    inner = np.arange(n) - np.repeat(first, np.diff(np.append(first, n)))
+    opens = inner % LONGEST == 0
+    first = np.flatnonzero(opens)
+    of = np.cumsum(opens) - 1
+    place = (np.arange(n) - first[of]).astype(np.uint64)
+    own = np.add.reduceat(mix(words.hashes + place), first)
+    text = np.searchsorted(words.bounds, first, side="right")
+    same = text[1:] == text[:-1]
+    before, after = np.zeros(len(own), np.uint64), np.zeros(len(own), np.uint64)
+    before[1:], after[:-1] = own[:-1] * same, own[1:] * same
+    return Sentences(words, of, np.append(first, n), mix(mix(mix(before) + own) + after))
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers from each start to before its end, and which range each is from."""
+    sizes = np.maximum(ends - starts, 0)
+    which = np.repeat(np.arange(len(sizes)), sizes)
+    return which, np.arange(len(which)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + starts[which]
+
+
+def _tally(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each different combination of the keys is first, and how often it occurs."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    starts = np.flatnonzero(new)
+    return order[starts], np.diff(np.append(starts, len(order)))
 
 
 def _span_lists(rows: list[list[tuple]]) -> pa.Array:
@@ -83,21 +127,53 @@ def _span_lists(rows: list[list[tuple]]) -> pa.Array:
 
 
 def near_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """(entity, term, surrounding, n): how often each word stands by each entity, by hash of the word on the entity's other side."""
+    """(entity, term, mark, n): how often each word stands beside each entity in each different sentence."""
 
     def scan(batches):
         for _, texts in text_slices(batches):
-            values, terms, around = [], [], []
-            for text in texts.to_pylist():
-                for start, end, _ in entities(text):
-                    for word, other in neighbours(text, start, end):
-                        values.append(text[start:end].lower())
-                        terms.append(word)
-                        around.append(other)
-            hashes = split_words(pa.array(terms, pa.string()), ALNUM).hashes
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(hashes.view(np.int64)), pa.array(around, pa.string())], names=["entity", "term", "around"])
+            found = [(i, *span, text[span[0] : span[1]].lower()) for i, text in enumerate(texts.to_pylist()) for span in entities(text)]
+            if not found:
+                continue
+            doc, start, end = (np.array([f[k] for f in found]) for k in range(3))
+            data, begins = text_bytes(texts)
+            at = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # the byte of each character
+            base = np.searchsorted(at, begins[doc])
+            s = split_sentences(texts)
+            first, last = np.searchsorted(s.words.ends, at[base + start], side="right"), np.searchsorted(s.words.starts, at[base + end])
+            low, high = np.maximum(s.bounds[s.of[first]], first - NEAR), np.minimum(s.bounds[s.of[last - 1] + 1], last + NEAR)
+            which, word = (np.concatenate(x) for x in zip(_ranges(low, first), _ranges(last, high), strict=True))
+            one, n = _tally(which, s.words.hashes[word])
+            which, word = which[one], word[one]
+            values = pa.array([f[-1] for f in found], pa.string()).take(pa.array(which))
+            yield pa.RecordBatch.from_arrays([values, pa.array(s.words.hashes[word].view(np.int64)), pa.array(s.marks[s.of[first]][which].view(np.int64)), pa.array(n, pa.int64())], names=["entity", "term", "mark", "n"])
+
+    rows = docs.select(text_col).mapInArrow(scan, "entity string, term long, mark long, n long")
+    return rows.groupBy(F.xxhash64("entity").alias("entity"), "term", "mark").agg(F.max("n").alias("n"))
+
+
+def count_terms(docs: DataFrame, terms: DataFrame, text_col: str, by_sentence: bool) -> DataFrame:
+    """(term, total): how often each of the terms occurs in different sentences.
+
+    Without `by_sentence`, each slice of texts is counted for itself and the
+    largest count given: no more than the whole, and cheap for common words.
+    """
+    totals = terms.select("term", F.lit(0).cast("long").alias("mark"), F.lit(0).cast("long").alias("total")).where(F.lit(False))
+    for block in term_blocks(terms.select("term", F.lit(False).alias("remove"))):
+
+        def count(batches, block=block):
+            for _, texts in text_slices(batches):
+                s = split_sentences(texts)
+                at, place = _places(s.words.hashes.view(np.int64), block.value[0])
+                mark = s.marks[s.of[at]]
+                # A sentence that the slice repeats counts once.
+                _, once = np.unique(s.marks, return_index=True)
+                kept = np.isin(s.of[at], once)
+                one, n = _tally(place[kept], mark[kept]) if by_sentence else _tally(place[kept])
+                marks = mark[kept][one].view(np.int64) if by_sentence else np.zeros(len(one), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(block.value[0][place[kept][one]]), pa.array(marks), pa.array(n, pa.int64())], names=["term", "mark", "total"])
 
-    return docs.select(text_col).mapInArrow(scan, "entity string, term long, around string").groupBy("entity", "term", F.xxhash64("around").alias("surrounding")).agg(F.count("*").alias("n"))
+        totals = totals.unionByName(docs.select(text_col).mapInArrow(count, "term long, mark long, total long"))
+    return totals.groupBy("term", "mark").agg(F.max("total").alias("total")).groupBy("term").agg(F.sum("total").alias("total"))
 
 
 def term_blocks(terms: DataFrame) -> list:
@@ -140,23 +216,14 @@ def revealing_terms(docs: DataFrame, text_col: str = "text", surroundings: int =
     Every document counts.  `remove` marks those that leave at most `remove_bits`.
     """
     pairs = near_words(docs, text_col).groupBy("entity", "term").agg(F.count("*").alias("met"), F.sum("n").alias("n"))
-    near = pairs.where((F.col("met") >= surroundings) & (2 * F.col("met") >= F.col("n"))).groupBy("term").agg(F.max("n").alias("n"))
-    if checkpoint_dir(docs.sparkSession):
-        near = near.checkpoint()
-    totals = near.select("term", F.lit(0).cast("long").alias("total"))
-    for block in term_blocks(near.select("term", F.lit(False).alias("remove"))):
-
-        def count(batches, block=block):
-            for _, texts in text_slices(batches):
-                terms = block.value[0]
-                _, place = _places(split_words(texts, ALNUM).hashes.view(np.int64), terms)
-                found, n = np.unique(place, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(terms[found]), pa.array(n, pa.int64())], names=["term", "total"])
-
-        totals = totals.unionByName(docs.select(text_col).mapInArrow(count, "term long, total long"))
+    near = pairs.where(F.col("met") >= surroundings).groupBy("term").agg(F.max("n").alias("n"))
     doubt = -F.log2(F.least(F.lit(1.0), F.col("n") / F.col("total")))
-    known = near.join(totals.groupBy("term").agg(F.sum("total").alias("total")), "term").where(F.col("total") > 0)
-    return known.where(doubt <= generalise_bits).select("term", (doubt <= remove_bits).alias("remove"))
+    # Most words are too common already in one slice; only the others are counted in all sentences.
+    for by_sentence in (False, True):
+        if checkpoint_dir(docs.sparkSession):
+            near = near.checkpoint()
+        near = near.select("term", "n").join(count_terms(docs, near, text_col, by_sentence), "term").where(doubt <= generalise_bits)
+    return near.select("term", (doubt <= remove_bits).alias("remove"))
 
 
 def find_private(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -47,3 +47,22 @@ def test_words_beside_one_entity_are_hidden(spark):
     assert got[21].clean is None and got[22].clean == "" and got[21].spans == []
     none = find_private(docs.where(F.lit(False)), revealing_terms(docs.where(F.lit(False))))
     assert none.count() == 0
+
+
+def hidden(spark, texts, text):
+    """The text without what the corpus `texts` reveals."""
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, text])], "doc_id long, text string")
+    return find_private(docs, revealing_terms(docs)).where(F.col("doc_id") == len(texts)).first().clean
+
+
+def test_decision_is_alike_at_every_size(spark):
+    # Made up for the test: "falcon" always stands by one address, before one of ten words.
+    for n in (20, 2000):
+        texts = [f"text{i} falcon a.b@c.de {'abcdefghij'[i % 10]}{i % 10}" for i in range(n)]
+        assert "falcon" not in hidden(spark, texts, "ask falcon")
+
+
+def test_signatures_count_and_copies_do_not(spark):
+    # Made up for the test: letters that end with the same name and address, and copies of one letter.
+    assert "falcon" not in hidden(spark, [f"This is letter{i}. Yours falcon a.b@c.de" for i in range(9)], "ask falcon")
+    assert "falcon" in hidden(spark, ["This is a letter. Yours falcon a.b@c.de"] * 9, "ask falcon")
