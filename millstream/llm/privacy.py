@@ -1,7 +1,7 @@
 """Personal data in texts, and the words that give it away.
 
 Addresses and numbers are protected entities that their form shows.  What
-stands beside an entity in its sentence can reveal it as well: if nearly every
+stands in one sentence with an entity can reveal it as well: if nearly every
 occurrence of a word lies near one entity, whoever reads the word knows the
 entity.  The corpus tells: with p = P(entity near | word), -log2(p) bits of
 doubt remain.  Words that leave little doubt are generalised, and those that
@@ -25,7 +25,6 @@ from millstream.session import checkpoint_dir
 from millstream.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-NEAR = 3  # words on either side
 LONGEST = 200  # words; a longer sentence, such as a table, is taken in pieces
 SURROUNDINGS = 3
 GENERALISE_BITS = 1.0
@@ -127,7 +126,7 @@ def _span_lists(rows: list[list[tuple]]) -> pa.Array:
 
 
 def near_words(docs: DataFrame, text_col: str) -> DataFrame:
-    """(entity, term, mark, n): how often each word stands beside each entity in each different sentence."""
+    """(entity, term, mark, n): how often each word stands in each different sentence with each entity."""
 
     def scan(batches):
         for _, texts in text_slices(batches):
@@ -140,7 +139,7 @@ def near_words(docs: DataFrame, text_col: str) -> DataFrame:
             base = np.searchsorted(at, begins[doc])
             s = split_sentences(texts)
             first, last = np.searchsorted(s.words.ends, at[base + start], side="right"), np.searchsorted(s.words.starts, at[base + end])
-            low, high = np.maximum(s.bounds[s.of[first]], first - NEAR), np.minimum(s.bounds[s.of[last - 1] + 1], last + NEAR)
+            low, high = s.bounds[s.of[first]], s.bounds[s.of[last - 1] + 1]
             which, word = (np.concatenate(x) for x in zip(_ranges(low, first), _ranges(last, high), strict=True))
             one, n = _tally(which, s.words.hashes[word])
             which, word = which[one], word[one]

@@ -66,3 +66,10 @@ def test_signatures_count_and_copies_do_not(spark):
     # Made up for the test: letters that end with the same name and address, and copies of one letter.
     assert "falcon" not in hidden(spark, [f"This is letter{i}. Yours falcon a.b@c.de" for i in range(9)], "ask falcon")
     assert "falcon" in hidden(spark, ["This is a letter. Yours falcon a.b@c.de"] * 9, "ask falcon")
+
+
+def test_words_far_from_the_address_are_hidden(spark):
+    # Made up for the test: the name is several words away from the address, also before a line break.
+    texts = [f"Falcon runs the office{i}; please write to é a.b@c.de" for i in range(5)] + [f"Dear falcon,\nplease send all of number{i} to a.b@c.de" for i in range(5)]
+    clean = hidden(spark, texts + [f"please write to desk{i}" for i in range(30)], "ask falcon to write")
+    assert "falcon" not in clean and "write" in clean
