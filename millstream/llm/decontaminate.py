@@ -26,6 +26,7 @@ from millstream.session import checkpoint_dir
 from millstream.sources.tables import read_table
 
 WINDOW = 13
+REACH = 2 * WINDOW  # words around the rarest one of a window, so that a reordered passage may hold as many words again
 BLOCK_BYTES = 32 << 20
 CANDIDATES = 1 << 20  # starts examined at once
 
@@ -131,15 +132,16 @@ def near_matches(shard: Shard, phrases: Phrases, reach: int) -> tuple[np.ndarray
     counts = np.diff(shard.first)
     keys = np.repeat(np.arange(len(counts)), counts) * n + shard.postings
     often = np.where(terms >= 0, counts[terms], np.iinfo(np.int64).max)
+    order = np.argsort(often, axis=1, kind="stable")
     able = np.flatnonzero(often.min(axis=1) > 0)
     found = [(np.zeros(0, int),) * 3]
-    for which, position in _lists(shard, terms[able, np.argmin(often[able], axis=1)]):
+    for which, position in _lists(shard, terms[able, order[able, 0]]):
         window = able[which]
         doc = np.searchsorted(shard.bounds, position, side="right") - 1
         low, high = np.maximum(shard.bounds[doc], position - reach), np.minimum(shard.bounds[doc + 1] - 1, position + reach)
         start, end = position.copy(), position.copy()
         for k in range(terms.shape[1]):
-            term = terms[window, k]
+            term = terms[window, order[window, k]]  # the rarest first, which leaves the fewest
             at = np.searchsorted(keys, term * n + position)
             after = keys[np.minimum(at, len(keys) - 1)] - term * n
             before = keys[np.maximum(at - 1, 0)] - term * n
@@ -237,7 +239,15 @@ def contaminated(n_hit="n_hit", n_words="n_words"):
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document stands in the benchmark, which items, and whether that spoils it for training."""
-    found = find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    """How much of each document stands in the benchmark, which items, and whether that spoils it for training.
+
+    `near` has the places that hold the words of an item's window close
+    together in any order, exact occurrences included; `n_near` counts their
+    items.  All other columns tell of exact phrases alone.
+    """
+    found = find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), reach=REACH)
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    found = found.withColumns({"near": of_kind("near"), "spans": of_kind("phrase")})
     names = F.array_sort(F.array_distinct(F.col("spans.item_id")))
-    return found.select("doc_id", "n_words", "n_hit", F.size(names).cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), contaminated().alias("contaminated"), "spans")
+    n_near = F.size(F.array_distinct(F.col("near.item_id"))).cast("long")
+    return found.select("doc_id", "n_words", "n_hit", F.size(names).cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), contaminated().alias("contaminated"), "spans", n_near.alias("n_near"), "near")

@@ -5,7 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from millstream.llm.decontaminate import find_items
+from millstream.llm.decontaminate import benchmark_overlap, find_items
 
 WORD = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
 
@@ -53,6 +53,18 @@ def test_terms_close_together_are_a_near_match(spark):
     assert found == {1: [("near", 0, 6)], 2: [], 3: []}
 
 
+def test_reordered_passages_are_reported(spark, scratch):
+    words = [f"word{i}" for i in range(20)]
+    spread = " and ".join(words)
+    texts = [" ".join(words), " ".join(words[::-1]), spread, " ".join(words[:8])]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([("i", texts[0])], "item_id string, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    found = {r.doc_id: r for r in benchmark_overlap(spark, scratch).collect()}
+    assert [(found[i].n_hit, found[i].n_items, found[i].contaminated, len(found[i].spans)) for i in range(4)] == [(20, 1, True, 1)] + [(0, 0, False, 0)] * 3
+    assert [found[i].n_near for i in range(4)] == [1, 1, 1, 0]
+    assert [tuple(s) for s in found[1].near] == [("i", "near", 0, 20)]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id string, text string")
