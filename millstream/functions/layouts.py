@@ -42,6 +42,11 @@ def alarm_detail() -> Column:
     )
 
 
+def plant_hour_group(window_end: str) -> Column:
+    """A window's end as plant-local text, eight hours ahead of UTC, with one fraction digit (windows end on whole seconds)."""
+    return F.concat(F.date_format(F.col(window_end) + F.expr("INTERVAL 8 HOURS"), "yyyy-MM-dd HH:mm:ss"), F.lit(".0"))
+
+
 def area_document() -> Column:
     """An area output row as the dashboard's index document."""
     return to_json_keep_nulls(

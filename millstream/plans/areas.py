@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.functions.layouts import area_document
+from millstream.functions.layouts import area_document, plant_hour_group
 from millstream.functions.timefmt import PLANT_OFFSET_MS
 from millstream.operators.windows import sum_or_null, window_start_ms
 from millstream.sources import versions as V
@@ -52,7 +52,7 @@ def version_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ip", "update_ms")
         .agg(F.count_distinct(F.struct("area")).alias("_areas"))
     )
-    j = v.join(per_instant, ["ip", "update_ms"], "left") if True else v
+    j = v.join(per_instant, ["ip", "update_ms"], "left")
     reasons = F.filter(
         F.array(
             F.when(F.col("update_ts").isNull(), F.lit("bad_time")),
@@ -94,6 +94,12 @@ def document_id(*cols: str) -> F.Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"}), 256)
 
 
+def output_by_area(reports: DataFrame, versions: DataFrame) -> DataFrame:
+    """Output per machine, area and 30-second window of report time; rows that share report_no are one report."""
+    timed = unique_reports(reports).withColumn("_t", F.col("log_time"))
+    return _area_window_sums(V.area_as_of(timed, versions, "_t"))
+
+
 def area_output(spark: SparkSession, data_dir: str) -> DataFrame:
     """Output per machine, area and 30-second window of report time."""
     return _area_window_sums(reports_with_area(spark, data_dir))
@@ -113,9 +119,7 @@ def area_output_arrival_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_output_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area output rows as dashboard documents, window end shown in plant-local time."""
     out = area_output(spark, data_dir)
-    local = F.col("window_end") + F.expr("INTERVAL 8 HOURS")
-    hg = F.concat(F.date_format(local, "yyyy-MM-dd HH:mm:ss"), F.lit(".0"))
-    d = out.select("ip", "area", hg.alias("hour_group"), "c_sum")
+    d = out.select("ip", "area", plant_hour_group("window_end").alias("hour_group"), "c_sum")
     return d.withColumn("doc", area_document())
 
 

@@ -395,7 +395,7 @@ def hourly_machine_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def telemetry_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contents of the day-partitioned telemetry history once every message is merged.
 
-    `streaming.history.merge_batch` maintains the table incrementally; merged in
+    `streaming.jobs.merge_history_batch` maintains the table incrementally; merged in
     any batches, it converges to exactly these rows.
     """
     d = decoded(spark, data_dir)

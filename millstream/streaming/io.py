@@ -67,6 +67,11 @@ def _file_system(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
+
+
 def _is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isFile()

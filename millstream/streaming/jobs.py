@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
 from millstream.sources import telemetry as T
+from millstream.sources.tables import read_table
 from millstream.streaming.io import append_batch, finished, run_available, scratch_folder, subfolders, table_stream
+from millstream.streaming.ledger import read_parts, write_part
+from millstream.streaming.replay import replay
 
 THIRTY_SECONDS = "30 seconds"
 
@@ -145,46 +148,74 @@ def decode_stream_result(spark: SparkSession, data_dir: str, work_dir: str | Non
 HISTORY_COLUMNS = ["msg_id", "day", "ip", "machine_id", "event_time", "run", "alarm", "cnt"]
 
 
+HISTORY = (
+    "msg_id long, bus_partition int, bus_offset long, arrival_ts timestamp, ip string, machine_id string, event_time timestamp, "
+    "aut string, run string, alarm string, mp string, sp string, cnt int, door int, an array<string>, am array<string>, "
+    "tml array<int>, tul array<int>, text_hash long, text_mark long, corrects boolean, day date"
+)
+
+
 def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Merge one batch of raw bus messages into the day-partitioned telemetry history.
-
-    The table keeps every decoded column, the day, and the value text with its
-    hash.  Copies of a message share its value text and so its event time and day:
-    only the days the batch touches are read, merged with the batch (keeping
-    per value text the earliest arrival, then smallest msg_id) and rewritten
-    with dynamic partition overwrite.  Merging a batch twice, or copies in any
-    order, gives the same table.  The merged days are cut from the table's
-    lineage before the overwrite, since they are read from the same folder.
+    """Append to the telemetry history what one batch of raw bus messages adds to it.
+
+    Nothing that was written is written again.  Copies of a message share their
+    text and so their event time and day: only two hashes of the texts already
+    kept on the batch's days are read, and a copy of one of them adds nothing,
+    however late it comes.  A copy that arrived earlier than the one kept is
+    appended as its correction.  A batch that is retried, after a crash at any
+    point, replaces its own rows alone.
     """
-    import os
-
     from millstream.session import cut_lineage
 
     spark = bus_batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    valid = T.valid_messages(bus_batch).select(*T.DECODED_COLUMNS, "value")
-    incoming = valid.withColumn("day", F.to_date("event_time")).withColumn("value_hash", F.xxhash64("value"))
+    valid = T.valid_messages(T.drop_replays(bus_batch.where(F.col("value").isNotNull())))
+    text = ["text_hash", "text_mark"]
+    incoming = cut_lineage(
+        valid.select(*T.DECODED_COLUMNS, F.xxhash64("value").alias(text[0]), F.xxhash64("value", F.lit(1)).alias(text[1]), F.to_date("event_time").alias("day"))
+    )
     days = [r[0] for r in incoming.select("day").distinct().collect()]
-    if not days:
-        return
-    merged = incoming
-    if subfolders(spark, table_dir, "day="):
-        current = spark.read.parquet(table_dir).where(F.col("day").isin(days))
-        merged = merged.unionByName(current.select(*merged.columns))
-    best = F.min(F.struct("arrival_ts", "msg_id", *[c for c in merged.columns if c not in ("arrival_ts", "msg_id", "value_hash", "value")]))
-    kept = merged.groupBy("value_hash", "value").agg(best.alias("_k")).select("value_hash", "value", "_k.*")
-    kept = cut_lineage(kept.select(*merged.columns))
-    kept.write.mode("overwrite").partitionBy("day").parquet(table_dir)
+    kept = read_parts(spark, table_dir, HISTORY).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
+    first = kept.groupBy(*text).agg(F.min(F.struct("arrival_ts", "msg_id")).alias("_first"))
+    added = incoming.join(first, text, "left").withColumn("corrects", F.col("_first").isNotNull())
+    added = added.where(~F.col("corrects") | (F.struct("arrival_ts", "msg_id") < F.col("_first"))).drop("_first")
+    write_part(added, table_dir, batch_id, ("day",))
+
+
+def read_decoded(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The merged history as decoded telemetry rows; of corrected ones, the copy that arrived first."""
+    rows = read_parts(spark, table_dir, HISTORY)
+    text, arrival = ["text_hash", "text_mark"], F.struct("arrival_ts", "msg_id")
+    first = rows.where("corrects").groupBy(*text).agg(F.min(arrival).alias("_first"))
+    return rows.join(first, text, "left").where(F.col("_first").isNull() | (arrival == F.col("_first"))).select(*T.DECODED_COLUMNS)
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
     """The merged history with its published columns."""
-    return spark.read.parquet(table_dir).select(*HISTORY_COLUMNS)
+    return read_decoded(spark, table_dir).withColumn("day", F.to_date("event_time")).select(*HISTORY_COLUMNS)
 
 
-def read_decoded(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged history as decoded telemetry rows."""
-    return spark.read.parquet(table_dir).select(*T.DECODED_COLUMNS)
+def row_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """(key, left, right): rows that differ, or stand on one side only (the other is null), or twice on one."""
+    side = lambda df, name: df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*left.columns))).alias(name))
+    both = side(left, "left").join(side(right, "right"), key, "full")
+    return both.where(~F.col("left").eqNullSafe(F.col("right")))
+
+
+def telemetry_stream_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The telemetry rows that the streaming decode writes when the bus is replayed in arrival order, with restarts.
+
+    They are compared with the batch decode; every difference is written to
+    the table `differences` beside them, and if there is one the job fails.
+    """
+    bus = read_table(spark, data_dir, "bus_messages")
+    start = lambda s, work, checkpoint: start_decode(s["bus"], f"{work}/decoded", f"{work}/rejects", checkpoint, available_now=True)
+    work = replay(spark, {"bus": (bus, F.unix_millis("arrival_ts"))}, start)
+    streamed = read_decoded(spark, f"{work}/decoded")
+    row_differences(streamed, T.decode(bus), "msg_id").write.parquet(f"{work}/differences")
+    found = spark.read.parquet(f"{work}/differences").count()
+    if found:
+        raise ValueError(f"{found} telemetry rows differ between stream and batch, see {work}/differences")
+    return streamed
 
 
 def start_history_merge(bus: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False):
@@ -273,7 +304,7 @@ def start_pattern_stream(
         latest = newest_event_time(spark)
         if latest is None:
             return
-        rows = spark.read.parquet(history).select(*T.DECODED_COLUMNS)
+        rows = read_decoded(spark, history)
         touched = T.valid_messages(batch).select(*keys)
         waiting = [b for b in finished(spark, pending, "batch=") if b < batch_id]
         if waiting:
