@@ -27,6 +27,12 @@ def telemetry_wire(topic: str = "state") -> Column:
     )
 
 
+def telemetry_record() -> Column:
+    """A decoded telemetry row as a JSON object, its time in epoch milliseconds."""
+    time, machine = F.unix_millis("event_time").alias("time"), F.col("machine_id").alias("id")
+    return to_json_keep_nulls(F.struct("ip", machine, time, "aut", "run", "alarm", "mp", "sp", "cnt", "an", "am", "door", "tml", "tul"))
+
+
 def alarm_detail() -> Column:
     """A classified state row as an alarm-detail message."""
     return to_json_keep_nulls(

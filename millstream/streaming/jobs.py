@@ -341,51 +341,6 @@ def read_matches(spark: SparkSession, work_dir: str) -> DataFrame:
     return read_batches(spark, f"{work_dir.rstrip('/')}/matches")
 
 
-STATE_OUT_COLUMNS = ["msg_id", "event_time", "ip", "machine_id", "door", "alarm", "alarm_msg", "state"]
-
-
-def classify_stream(decoded: DataFrame) -> DataFrame:
-    """Machine-state codes on a stream of decoded rows, the previous state kept per machine.
-
-    Every rule but one is a column expression evaluated before grouping; the
-    reset rule needs the machine's previous state, which lives in keyed state
-    (`applyInPandasWithState`, one small pandas frame per machine and
-    micro-batch).  Within a batch rows go in (event_time, arrival_ts, msg_id)
-    order; across batches in arrival order, as a live machine reports.
-    """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    from millstream.functions import state_rules as S
-
-    rows = (
-        decoded.withColumn("alarm_no", S.first_or_empty("an"))
-        .withColumn("alarm_msg", S.first_or_empty("am"))
-        .withColumn("_own", S.state_without_prior())
-        .select("msg_id", "event_time", "arrival_ts", "ip", "machine_id", "door", "alarm", "alarm_msg", "_own")
-    )
-    out_schema = "msg_id long, event_time timestamp, ip string, machine_id string, door int, alarm string, " \
-                 "alarm_msg string, state int"
-
-    def resolve(key, frames, state):
-        import pandas as pd
-
-        prior = state.get[0] if state.exists else 0
-        batch = pd.concat(list(frames), ignore_index=True).sort_values(["event_time", "arrival_ts", "msg_id"])
-        own = batch["_own"].astype("float64")
-        # Last non-reset state before each row, seeded with the machine's prior state.
-        before = pd.concat([pd.Series([float(prior)]), own], ignore_index=True).ffill().shift(1).iloc[1:]
-        before.index = batch.index
-        reset_state = before.map(lambda s: S.ALARMED if s == S.ALARMED else S.STOPPED)
-        batch["state"] = own.fillna(reset_state).astype("int32")
-        if len(batch):
-            state.update((int(batch["state"].iloc[-1]),))
-        yield batch[STATE_OUT_COLUMNS]
-
-    return rows.groupBy("ip", "machine_id").applyInPandasWithState(
-        resolve, out_schema, "prior int", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 def dedup_reports_stream(reports: DataFrame, resend_horizon: str = "1 hour") -> DataFrame:
     """Production reports with resends dropped; state is kept only `resend_horizon` of arrival time."""
     return reports.withWatermark("arrival_ts", resend_horizon).dropDuplicatesWithinWatermark(["report_no"])

@@ -10,6 +10,8 @@ sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 @pytest.fixture(scope="session")
 def spark():
+    # Keyed state is served to Python over a socket file instead of a port.
+    os.environ["PYSPARK_UDS_MODE"] = "true"
     from pyspark.sql import SparkSession
 
     from millstream.session import prepare
@@ -18,6 +20,7 @@ def spark():
         SparkSession.builder.master("local[4]")
         .appName("millstream-tests")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.unix.domain.socket.enabled", "true")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")

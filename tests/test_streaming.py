@@ -106,22 +106,6 @@ def test_alarm_cycles_on_a_stream_are_written_once(spark, data_root, scratch, sl
     assert ends.count() == got.count()
 
 
-def test_stream_states_equal_batch_states(spark, data_root, scratch):
-    from millstream.plans import telemetry as TJ
-
-    d = f"{data_root}/odd"
-    TJ.decoded(spark, d).write.parquet(f"{scratch}/decoded")
-    src = spark.readStream.schema(spark.read.parquet(f"{scratch}/decoded").schema).parquet(f"{scratch}/decoded")
-    q = (
-        jobs.classify_stream(src).writeStream.format("parquet").option("path", f"{scratch}/states")
-        .option("checkpointLocation", f"{scratch}/ckpt").outputMode("append").trigger(availableNow=True).start()
-    )
-    q.awaitTermination()
-    got = spark.read.parquet(f"{scratch}/states")
-    exp = TJ.machine_state_job(spark, d)
-    assert_same_rows([tuple(r) for r in got.select(*exp.columns).collect()], [tuple(r) for r in exp.collect()])
-
-
 def test_document_index_replaces_by_id(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
     docs = areas.area_output_documents(spark, d).withColumn("doc_id", F.sha2(F.concat_ws("|", "ip", "area", "hour_group"), 256))
