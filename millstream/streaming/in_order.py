@@ -1,6 +1,6 @@
 """Working through a stream in event-time order, machine by machine.
 
-Rows wait in keyed state, in slots of an hour, until the watermark has passed
+Rows wait in keyed state, in slots of six hours, until the watermark has passed
 their slot; an event-time timer then releases it.  What a job needs to know of
 earlier rows is carried in the state too, so late rows, batches cut anywhere
 and restarts give the same results, as long as no row is later than `lateness`.
@@ -23,7 +23,7 @@ from millstream.sources.tables import read_table
 from millstream.streaming.jobs import HISTORY, start_decode
 from millstream.streaming.replay import replay
 
-SLOT_MS = 3_600_000
+SLOT_MS = 6 * 3_600_000
 LATENESS = "3 days"
 MACHINE = ["ip", "machine_id"]
 MACHINE_ORDER = ["event_time", "arrival_ts", "msg_id"]

@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from millstream.operators.sequence import ordered_scan
 from millstream.sources import telemetry as T
 from millstream.sources.tables import read_table
-from millstream.streaming.io import append_batch, finished, run_available, scratch_folder, subfolders, table_stream
+from millstream.streaming.io import append_batch, finished, scratch_folder, subfolders, table_stream
 from millstream.streaming.ledger import read_parts, write_part
-from millstream.streaming.replay import replay
+from millstream.streaming.replay import closing_row, replay
 
 THIRTY_SECONDS = "30 seconds"
+FAR_AHEAD_MS = 7_258_118_400_000  # the year 2200
 
 
 def start_decode(bus: DataFrame, decoded_dir: str, rejects_dir: str, checkpoint: str, available_now: bool = False):
@@ -61,14 +62,20 @@ def output_window_sums(reports: DataFrame, lateness: str = "5 seconds") -> DataF
     return g.select("ip", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "c_sum")
 
 
-def watermarked_output_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                              max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the watermarked 30-second output sums over the report table as a stream; return the emitted rows."""
-    reports = table_stream(spark, data_dir, "product_reports", max_files_per_trigger)
-    out = scratch_folder(spark, "output-window-sums", work_dir)
-    q = output_window_sums(reports).writeStream.format("parquet").outputMode("append").option("path", out + "/data")
-    run_available(q, out + "/checkpoint")
-    return spark.read.parquet(out + "/data")
+def watermarked_output_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None, slices: int = 4) -> DataFrame:
+    """The watermarked 30-second output sums, with the reports replayed in arrival order; returns the emitted rows.
+
+    A report that comes in a later slice than one five seconds ahead of it is
+    late and dropped.  A closing row lets the last windows be written.
+    """
+    reports = read_table(spark, data_dir, "product_reports")
+
+    def start(streams, work, checkpoint):
+        sums = output_window_sums(streams["reports"]).writeStream.format("parquet").option("path", f"{work}/sums")
+        return sums.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+    closing = {"reports": closing_row(reports, log_time=F.lit(FAR_AHEAD_MS), report_no=F.lit(-1))}
+    return spark.read.parquet(replay(spark, {"reports": (reports, F.unix_millis("arrival_ts"))}, start, slices, work_dir, closing) + "/sums")
 
 
 def accepted_in_arrival_order(rows: DataFrame, lateness_ms: int) -> DataFrame:

@@ -63,14 +63,12 @@ def test_upsert_replayed_batch_changes_nothing(spark, data_root, scratch):
     assert sorted(tuple(r) for r in jobs.read_upserted(spark, table).collect()) == first
 
 
-def test_watermarked_sums_match_batch_for_closed_windows(spark, data_root, scratch):
+def test_watermarked_sums_match_batch(spark, data_root, scratch):
     d = f"{data_root}/sf0.01"
-    streamed = jobs.watermarked_output_stream(spark, d, work_dir=scratch)
     batch = reports.output_tumble_sum(spark, d)
-    # One file is one micro-batch, so nothing is late; every window but the still-open last ones is emitted.
-    assert streamed.count() >= batch.count() - batch.select("ip").distinct().count()
-    diff = streamed.select("ip", "window_end", "c_sum").exceptAll(batch)
-    assert diff.count() == 0
+    # All reports in one batch: nothing is late, and every window is written, the last ones too.
+    streamed = jobs.watermarked_output_stream(spark, d, scratch, slices=1).select("ip", "window_end", "c_sum")
+    assert_same_rows([tuple(r) for r in streamed.collect()], [tuple(r) for r in batch.collect()])
 
 
 @pytest.mark.parametrize("slices", [3, 6])
