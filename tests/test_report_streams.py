@@ -11,9 +11,15 @@ def same(got, exp, columns=None):
     assert_same_rows([tuple(r) for r in got.select(columns).collect()], [tuple(r) for r in exp.select(columns).collect()])
 
 
-def test_window_join(spark, data_root):
-    d = f"{data_root}/odd"
-    same(reports.report_scan_join_stream(spark, d), batch.report_scan_window_join(spark, d))
+def test_window_join(spark, data_root, scratch):
+    # Scans made up for the test: one 1.5 seconds after each report, so that many share its window.
+    made = spark.read.parquet(f"{data_root}/odd/product_reports.parquet")
+    made.write.parquet(f"{scratch}/product_reports.parquet")
+    scans = made.selectExpr("report_no as scan_id", "ip", "coalesce(log_time, 0) + 1500 as scan_time", "'B1' as badge", "'in' as action")
+    scans.dropDuplicates(["scan_id"]).write.parquet(f"{scratch}/operator_scans.parquet")
+    exp = batch.report_scan_window_join(spark, scratch)
+    assert exp.count() > 50
+    same(reports.report_scan_join_stream(spark, scratch), exp)
 
 
 def test_windows_over_two_streams(spark, data_root):
