@@ -66,15 +66,15 @@ def _fields(data: bytes) -> dict[str, str]:
 
 
 def inflate(source) -> Iterator[bytes]:
-    """The content of a gzip file of one or many members, piece by piece."""
-    inflater = zlib.decompressobj(GZIP)
+    """The content of a gzip file of one or many members, piece by piece; a file that was cut off is an error."""
+    inflater, inside = zlib.decompressobj(GZIP), False
     while data := source.read(CHUNK):
         while data:
             yield inflater.decompress(data)
-            data = inflater.unused_data
+            data, inside = inflater.unused_data, not inflater.eof
             if inflater.eof:
                 inflater = zlib.decompressobj(GZIP)
-    if inflater.unconsumed_tail:
+    if inside:
         raise ValueError("the archive ends within a member")
 
 

@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import io
+import zlib
 
+import pytest
 from pyspark.sql import functions as F
 
 from millstream.llm.archives import archive_pages, inflate, parse_record, read_records, record_bytes, split_records
@@ -18,6 +20,16 @@ def test_streams_and_members_hold_the_same_records():
     assert parse_record(records[5]).http["Content-Length"] == "3000000"
 
 
+def test_archives_that_were_cut_off():
+    # Cut between two records, where only the compressed stream tells that more is missing.
+    records, packer = [record_bytes(i, "http://a", b"text", "00") for i in range(4)], zlib.compressobj(6, zlib.DEFLATED, 31)
+    data = b"".join(packer.compress(r) for r in records[:2]) + packer.flush(zlib.Z_FULL_FLUSH)
+    with pytest.raises(ValueError, match="within a member"):
+        list(split_records(inflate(io.BytesIO(data))))
+    data += b"".join(map(packer.compress, records[2:])) + packer.flush()
+    assert list(split_records(inflate(io.BytesIO(data)))) == records
+
+
 def test_pages_come_back(spark, scratch):
     same = "é" * 60
     rows = [(3, "http://x", same), (1, "http://y", same), (2, None, same), (4, "u", "short"), (5, "u", "short"), (6, "u", None), (7, "u", ""), (8, "u", "z" * 2_000_000), (8, "u", "z" * 2_000_000), (None, "u", "n" * 100)]
