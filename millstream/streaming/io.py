@@ -125,11 +125,3 @@ def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
     """All batches written by `append_batch` (without the batch column)."""
     df = spark.read.option("basePath", table_dir).parquet(table_dir)
     return df.drop("batch") if "batch" in df.columns else df
-
-
-def run_available(query_builder, checkpoint: str) -> None:
-    """Start a streaming write that processes everything available now, and wait for it."""
-    q = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
