@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millstream.sources import telemetry as T
+
 MARKER = '"topic"'
 
 
@@ -39,3 +41,28 @@ def rewrite(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
     reason = F.when(F.col("_has_file").isNull(), F.lit("no_file")).when(F.col("_pos") == 0, F.lit("no_topic"))
     return j.select("line_uid", "file_id", "line_no", F.when(reason.isNull(), value).alias("value"), reason.alias("reason"))
+
+
+def readings(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Every line with the reading it holds, decoded, and `reason` (null when it can be read).
+
+    The reading starts at the first marker.  It belongs to the machine of the
+    line's file, whatever address or id the reading itself names.
+    """
+    text = F.when(F.col("_pos") > 0, F.concat(F.lit("{"), F.expr("substring(_text, _pos)")))
+    j = lines_with_files(lines, files).withColumn("reading", text)
+    parsed = F.when(T.is_one_object(F.col("reading")), F.try_parse_json("reading"))
+    v = F.col("_v")
+    # As for bus messages, a one-row generator keeps the parse from being repeated for every field.
+    j = j.select("*", F.inline(F.array(F.struct(parsed.alias("_v")))))
+    reason = (
+        F.when(F.col("_has_file").isNull(), F.lit("no_file"))
+        .when(F.col("reading").isNull(), F.lit("no_topic"))
+        .when(v.isNull(), F.lit("not_json"))
+        .when(F.col("_fip").isNull() | (F.col("_fip") == ""), F.lit("no_ip"))
+        .when(T.reading_time(v).isNull(), F.lit("bad_time"))
+    )
+    return j.select(
+        "line_uid", "file_id", "line_no", reason.alias("reason"), "reading", F.col("_fip").alias("ip"),
+        F.col("_fid").alias("machine_id"), T.reading_time(v).alias("event_time"), *T.reading_fields(v),
+    )

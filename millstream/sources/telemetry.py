@@ -46,6 +46,21 @@ def is_one_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{[\s\S]*\}\s*$") & (~text.rlike(r"\}[\s\S]*\}") | whole)
 
 
+def reading_time(v: Column) -> Column:
+    """Event time of a parsed reading: wire-format text or an integer of epoch milliseconds, else null."""
+    kind = _kind(v, "time")
+    return F.when(kind.isin(*_INT_TYPES), F.timestamp_millis(_get(v, "time", "bigint"))).when(
+        kind == "STRING", parse_wire_time(_get(v, "time", "string"))
+    )
+
+
+def reading_fields(v: Column) -> list[Column]:
+    """What a parsed reading says about the machine, in the order of the decoded columns."""
+    types = {**dict.fromkeys(_TEXT_FIELDS, "string"), "cnt": "int", "door": "int", "an": "array<string>", "am": "array<string>",
+             "tml": "array<int>", "tul": "array<int>"}
+    return [_get(v, name, kind).alias(name) for name, kind in types.items()]
+
+
 def parse_messages(bus: DataFrame) -> DataFrame:
     """Every bus message with its decoded fields and `reason` (null when valid)."""
     v = F.col("_v")
@@ -55,13 +70,7 @@ def parse_messages(bus: DataFrame) -> DataFrame:
     as_object = F.when(is_one_object(F.col("value")), F.try_parse_json(F.col("value")))
     parsed = bus.select("*", F.inline(F.array(F.struct(as_object.alias("_v")))))
     ip_kind = _kind(v, "ip")
-    time_kind = _kind(v, "time")
-    time_text = _get(v, "time", "string")
-    time_ms = _get(v, "time", "bigint")
-    event_time = (
-        F.when(time_kind.isin(*_INT_TYPES), F.timestamp_millis(time_ms))
-        .when(time_kind == "STRING", parse_wire_time(time_text))
-    )
+    event_time = reading_time(v)
     ip = _get(v, "ip", "string")
     reason = (
         F.when(v.isNull(), F.lit("not_json"))
@@ -72,13 +81,7 @@ def parse_messages(bus: DataFrame) -> DataFrame:
         ip.alias("ip"),
         _get(v, "id", "string").alias("machine_id"),
         event_time.alias("event_time"),
-        *[_get(v, f, "string").alias(f) for f in _TEXT_FIELDS],
-        _get(v, "cnt", "int").alias("cnt"),
-        _get(v, "door", "int").alias("door"),
-        _get(v, "an", "array<string>").alias("an"),
-        _get(v, "am", "array<string>").alias("am"),
-        _get(v, "tml", "array<int>").alias("tml"),
-        _get(v, "tul", "array<int>").alias("tul"),
+        *reading_fields(v),
     ]
     return parsed.select(
         "msg_id", "bus_partition", "bus_offset", "arrival_ts", "value", reason.alias("reason"), *fields

@@ -33,3 +33,13 @@ def newest(rows: DataFrame, key: str) -> DataFrame:
     """The row of the newest batch for each key, unless it says `deleted`."""
     last = F.max_by(F.struct(*rows.columns), F.col("batch"))
     return rows.groupBy(key).agg(last.alias("_row")).select("_row.*").where(~F.col("deleted")).drop("deleted", "batch")
+
+
+def add_new(rows: DataFrame, table_dir: str, key: str) -> None:
+    """Add to a table the rows whose key it doesn't hold yet, so that a rerun adds nothing.
+
+    Runs on the same table follow one another; one that was killed is made up for by the next.
+    """
+    known = read_parts(rows.sparkSession, table_dir, rows.schema)
+    last = known.agg(F.max("batch")).first()[0]
+    write_part(rows.join(known.select(key), key, "left_anti"), table_dir, 0 if last is None else last + 1)
