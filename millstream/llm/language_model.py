@@ -11,8 +11,8 @@ what all tasks must know about contexts has a fixed size.  Words are dealt to
 buckets: a bucket holds all restaurants' tables of its words.  Sweeps over the
 buckets need nothing from each other but the number of tables in each
 restaurant, which is added up between sweeps.  A sweep reseats all customers of
-a word in a restaurant together, given everybody else's tables.  Probabilities
-are averaged over the last sweeps.
+a word in a restaurant together, given the tables that all others took in the
+sweep before.  Probabilities are averaged over the last sweeps.
 
 Texts are scored where the tables are: each bucket gets the tokens of its
 words, packed, and returns one sum for each text.  Buckets with very frequent
@@ -143,19 +143,44 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
     return tables
 
 
-def sweep(words, contexts, counts, totals: Totals, before: Sweep, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """New tables of each entry and of each word in the parent; also where words start, and each entry's word."""
-    rng = np.random.Generator(np.random.PCG64(seed))
-    starts = _runs(words)
-    place = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(words))))
-    # The parent as it stands: one table for each word and context at first.
+class Seating(NamedTuple):
+    """Tables of one bucket's words."""
+
+    tables: np.ndarray  # of each word in each context
+    own: np.ndarray  # of each word in the parent
+    starts: np.ndarray  # where each word's contexts start
+    place: np.ndarray  # the word of each entry
+
+
+def sweep(seated: Seating, contexts: np.ndarray, counts: np.ndarray, totals: Totals, before: Sweep, rng: np.random.Generator) -> Seating:
+    """Seat the customers of every word and context anew, given where all others sat after the sweep before."""
+    tables, own, starts, place = seated
     base = 1 / (totals.words + 1)
+    # The parent without the customers that these tables sent to it.
+    others = np.add.reduceat(tables, starts)[place] - tables
+    own_left = np.minimum(own[place], others)
+    new_word = (PARENT_STRENGTH + PARENT_DISCOUNT * (before.parent_tables - own[place] + own_left)) * base
+    parent = (others - PARENT_DISCOUNT * own_left + new_word) / (PARENT_STRENGTH + before.parent_customers - tables)
+    tables = seat(counts, (STRENGTH + DISCOUNT * (before.tables[contexts] - tables)) * parent, DISCOUNT, rng)
+    own = seat(np.add.reduceat(tables, starts), (PARENT_STRENGTH + PARENT_DISCOUNT * (before.parent_tables - own)) * base, PARENT_DISCOUNT, rng)
+    return Seating(tables, own, starts, place)
+
+
+def chain(bucket: int, words: np.ndarray, contexts: np.ndarray, counts: np.ndarray, totals: Totals, sweeps: list[Sweep]) -> list[Seating]:
+    """A bucket's seating after each sweep, from the totals that each one began with.
+
+    It starts with one table for each word and context.  Seeds and totals fix
+    every sweep, so a task goes through its bucket's earlier sweeps again
+    instead of reading tables that another task would have to store.
+    """
+    starts = _runs(words)
     met = np.diff(np.append(starts, len(words)))
-    parent = (met - PARENT_DISCOUNT + (PARENT_STRENGTH + PARENT_DISCOUNT * before.parent_tables) * base) / (PARENT_STRENGTH + before.parent_customers)
-    tables = seat(counts, (STRENGTH + DISCOUNT * before.tables[contexts]) * parent[place], DISCOUNT, rng)
-    sent = np.add.reduceat(tables, starts)
-    own = seat(sent, np.full(len(sent), (PARENT_STRENGTH + PARENT_DISCOUNT * before.parent_tables) * base), PARENT_DISCOUNT, rng)
-    return tables, own, starts, place
+    seated = Seating(np.ones(len(words), np.int64), np.ones(len(starts), np.int64), starts, np.repeat(np.arange(len(starts)), met))
+    found = []
+    for k, before in enumerate(sweeps):
+        seated = sweep(seated, contexts, counts, totals, before, np.random.Generator(np.random.PCG64([bucket, k])))
+        found.append(seated)
+    return found
 
 
 class Model(NamedTuple):
@@ -195,10 +220,10 @@ def learn(docs: DataFrame, text_col: str = "text") -> Model:
     customers, met = summed(count)
     totals = Totals(customers[:-1], int(customers[:-1].sum()), int(customers[-1]))
     sweeps = [zero._replace(tables=met[:-1], parent_customers=int(met[-1]), parent_tables=totals.words)]
-    for k in range(SWEEPS):
+    for _ in range(SWEEPS):
 
-        def reseat(bucket, words, contexts, counts, before=sweeps[-1], k=k):
-            tables, own, _, _ = sweep(words, contexts, counts, totals, before, bucket * SWEEPS + k)
+        def reseat(bucket, words, contexts, counts, done=tuple(sweeps)):
+            tables, own, _, _ = chain(bucket, words, contexts, counts, totals, done)[-1]
             return np.bincount(contexts, tables, CONTEXTS), np.zeros(CONTEXTS), (tables.sum(), own.sum())
 
         tables, other = summed(reseat)
@@ -236,10 +261,16 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
             hashes, contexts, bounds = tokens(texts)
             text = np.repeat(np.arange(len(texts)), np.diff(bounds))
             order = np.argsort(hashes, kind="stable")
-            packed = _pack(hashes[order], contexts[order], text[order], buckets)
-            n = packed.num_rows
-            rows = pa.array([part.column(0).to_pylist()] * n, pa.list_(part.column(0).type))
-            ids = pa.array([part.column(1).to_pylist()] * n, pa.list_(part.column(1).type))
+            hashes, text = hashes[order], text[order]
+            # A bucket learns only of the texts that have one of its words, and numbers them anew.
+            _, sizes, bucket = _by_bucket(hashes, buckets)
+            met, number = np.unique(np.repeat(bucket, sizes).astype(np.int64) * len(texts) + text, return_inverse=True)
+            rows_of, cuts = np.unique(met // len(texts), return_index=True)
+            first = np.zeros(buckets, np.int64)
+            first[rows_of] = cuts
+            packed = _pack(hashes, contexts[order], number - first[np.repeat(bucket, sizes)], buckets)
+            ends = pa.array(np.append(cuts, len(met)), pa.int32())
+            rows, ids = (pa.ListArray.from_arrays(ends, part.column(i).take(pa.array(met % len(texts)))) for i in (0, 1))
             chance = (part.column(0)[0].as_py() * 0x9E3779B97F4A7C15 % (1 << 64)) >> 33
             task = pa.array(chance % tasks[packed.column(0).to_numpy()], pa.int32())
             yield pa.RecordBatch.from_arrays([*packed.columns, task, rows, ids], names=names)
@@ -250,7 +281,7 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
         found = []
         base = 1 / (totals.words + 1)
         bucket = model_rows["bucket"][0].as_py() if len(words) else 0
-        seatings = [sweep(words, contexts, counts, totals, sweeps[k], bucket * SWEEPS + k) for k in range(SWEEPS - AVERAGED, SWEEPS)] if len(words) else []
+        seatings = chain(bucket, words, contexts, counts, totals, sweeps[:-1])[-AVERAGED:] if len(words) else []
         keys = words[seatings[0][2]] if len(words) else words
         often = np.add.reduceat(counts, seatings[0][2]) if len(words) else counts
         place = seatings[0][3] * CONTEXTS + contexts if len(words) else counts
@@ -269,15 +300,14 @@ def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col:
                 local = np.where(met, (counts - DISCOUNT * tables)[pair], 0)
                 p += (local + (STRENGTH + DISCOUNT * after.tables[context]) * parent) / (STRENGTH + totals.customers[context]) / AVERAGED
             if not seatings:
-                after = sweeps[-1]
-                parent = (PARENT_STRENGTH + PARENT_DISCOUNT * after.parent_tables) * base / (PARENT_STRENGTH + after.parent_customers)
-                p[:] = (STRENGTH + DISCOUNT * after.tables[context]) * parent / (STRENGTH + totals.customers[context])
+                for after in sweeps[-AVERAGED:]:
+                    parent = (PARENT_STRENGTH + PARENT_DISCOUNT * after.parent_tables) * base / (PARENT_STRENGTH + after.parent_customers)
+                    p += (STRENGTH + DISCOUNT * after.tables[context]) * parent / (STRENGTH + totals.customers[context]) / AVERAGED
             size = len(row["texts"][0])
             plain = np.log10((c + 0.5) / (totals.tokens + 0.5 * (totals.words + 1)))
             sums = [np.bincount(text, x, size) for x in (np.ones(len(text)), c > 0, plain, np.log10(p))]
-            some = np.flatnonzero(sums[0])
-            lists = [row[name].chunk(0).flatten().take(pa.array(some)) for name in ("texts", "ids")]
-            found.append(pa.table([*lists, pa.array(sums[0][some].astype(np.int64)), pa.array(sums[1][some].astype(np.int64)), pa.array(sums[2][some]), pa.array(sums[3][some])], names=["row", "id", "n_tokens", "n_known", "base_score", "score"]))
+            lists = [row[name].chunk(0).flatten() for name in ("texts", "ids")]
+            found.append(pa.table([*lists, pa.array(sums[0].astype(np.int64)), pa.array(sums[1].astype(np.int64)), pa.array(sums[2]), pa.array(sums[3])], names=["row", "id", "n_tokens", "n_known", "base_score", "score"]))
         return pa.concat_tables(found) if found else pa.table({n: pa.array([], t) for n, t in empty})
 
     kinds = [pa.int64(), docs.select(id_col).limit(0).toArrow().schema[0].type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
