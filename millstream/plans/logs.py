@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from millstream.sources.logfiles import MARKER, clean_line, rewrite
 from millstream.sources.tables import read_table
+from millstream.streaming.io import scratch_folder
+from millstream.streaming.ledger import write_part
+from millstream.streaming.publish import FolderTopic, Topic, publish_in_order
 
 
 def file_to_bus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +17,22 @@ def file_to_bus(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewrite(read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files"))
 
 
-def file_to_bus_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Published bus messages, one per line that carries the topic marker."""
-    return file_to_bus(spark, data_dir).where(F.col("reason").isNull()).select("line_uid", "file_id", "line_no", "value")
+def publish_lines(lines: DataFrame, files: DataFrame, topic: Topic, outbox_dir: str, rejected_dir: str, batch_id: int = 0) -> DataFrame:
+    """Publish the messages of log lines, each file in the order of its lines, and set rejected lines aside.
+
+    Returns the published lines.  The same batch again changes nothing.
+    """
+    rows = rewrite(lines, files)
+    write_part(rows.where(F.col("reason").isNotNull()).drop("value"), rejected_dir, batch_id)
+    sent = rows.where(F.col("reason").isNull()).select("line_uid", "file_id", "line_no", F.col("file_id").cast("string").alias("key"), "value")
+    return publish_in_order(sent, topic, outbox_dir, batch_id, ["file_id"], "line_no").drop("key")
+
+
+def file_to_bus_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Log lines published as bus messages, one per line that carries the topic marker; others go to a table of rejects."""
+    work_dir = work_dir or scratch_folder(spark, "log-lines")
+    lines, files = read_table(spark, data_dir, "log_lines"), read_table(spark, data_dir, "log_files")
+    return publish_lines(lines, files, FolderTopic(f"{work_dir}/topic"), f"{work_dir}/outbox", f"{work_dir}/rejected")
 
 
 def line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

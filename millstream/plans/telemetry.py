@@ -16,6 +16,8 @@ from millstream.functions.layouts import alarm_detail, telemetry_wire
 from millstream.operators.sequence import hour_bucket, number_bucket, ordered_scan
 from millstream.sources import telemetry as T
 from millstream.sources.tables import read_table
+from millstream.streaming.io import scratch_folder
+from millstream.streaming.publish import FolderTopic, publish_in_order
 
 MACHINE = ["ip", "machine_id"]
 MACHINE_ORDER = ["event_time", "arrival_ts", "msg_id"]
@@ -95,9 +97,13 @@ def machine_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return machine_states(spark, data_dir).select(*STATE_COLUMNS)
 
 
-def state_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classified rows as alarm-detail messages keyed by machine address."""
-    return machine_states(spark, data_dir).select("msg_id", F.col("ip").alias("key"), alarm_detail().alias("value"))
+def state_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Classified rows published as alarm-detail messages keyed by machine address, in the order of their times."""
+    work_dir = work_dir or scratch_folder(spark, "states")
+    rows = machine_states(spark, data_dir).select(*MACHINE_ORDER, "ip", alarm_detail().alias("value"))
+    rows = ordered_scan(rows, keys=["ip"], order=MACHINE_ORDER, bucket=hour_bucket("event_time"), position="place")
+    messages = rows.select("msg_id", F.col("ip").alias("key"), "value", "place")
+    return publish_in_order(messages, FolderTopic(f"{work_dir}/topic"), f"{work_dir}/outbox", 0, ["key"], "place").drop("place")
 
 
 def segment_starts(states: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ of lines to files is on file_id; the file table is small next to the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.sources import telemetry as T
@@ -16,6 +16,36 @@ from millstream.sources import telemetry as T
 MARKER = '"topic"'
 
 
+def numbered_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    """(path, line_no, line) of text files and of the files below folders; lines end at a line feed.
+
+    A large file is read by several tasks, of which none knows how many lines
+    come before its own.  So the lines of each piece are counted first, and
+    their running sum gives every piece the number that it starts with.
+    """
+    text = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(list(paths))
+    # Row numbers go up within a task, and a task reads each piece from start to end.
+    lines = text.select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("row"), F.col("value").alias("line"),
+    )
+    pieces = lines.groupBy("path", "piece").agg(F.count("*").alias("n"), F.min("row").alias("first"))
+    earlier = F.sum("n").over(Window.partitionBy("path").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1))
+    pieces = pieces.select("path", "piece", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(pieces, ["path", "piece"]).select("path", (F.col("row") + F.col("shift")).alias("line_no"), "line")
+
+
+def exported_lines(spark: SparkSession, files: DataFrame, *paths: str) -> DataFrame:
+    """Lines of exported files as rows of the line table; `files` names each file by its path, without scheme and host.
+
+    Lines of files that the table doesn't list have a null file_id.
+    """
+    lines = numbered_lines(spark, *paths).withColumn("path", F.regexp_replace("path", "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", ""))
+    known = lines.join(files.select("path", "file_id"), "path", "left")
+    uid = F.shiftleft(F.col("file_id"), 32) + F.col("line_no")
+    return known.select(uid.alias("line_uid"), "file_id", F.col("line_no").cast("int").alias("line_no"), "line", "path")
+
+
 def clean_line() -> F.Column:
     """The line with one trailing carriage return removed."""
     return F.regexp_replace(F.col("line"), "\r\\z", "")
