@@ -1,18 +1,22 @@
 """Toxicity by two Kneser-Ney models, one of toxic texts and one of ordinary texts.
 
-Each model discounts its word frequencies and gives what it took to a backoff
-distribution that both share: how many different words come before a word.
-An expression that is rare in both classes thus has nearly the same
-probability in both and says nothing, and only words that one class uses far
-more often tell the classes apart.
+Each model gives the probability of a word after the one before it.  Pairs and
+words are counted by text.  From each pair's count a discount is taken, and what
+that frees goes to the class's estimate of the word alone.  This one is
+discounted in turn and backs off to a distribution that both classes share: how
+many different words come before a word.  An expression that is rare in both
+classes thus has nearly the same probability in both and says nothing.
 
 The difference of the log-likelihoods is divided by the length, both of the
-whole text and of its worst expression alone, so that an insult doesn't fade in
-a long text.  A logistic regression turns the two into a probability.
+whole text and of its worst word alone, so that an insult doesn't fade in a long
+text.  A logistic regression turns the two into a probability.  It is fitted on
+texts that the models which measure them haven't seen.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -20,27 +24,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import LETTERS, split_words, text_slices
+from millstream.llm.text import LETTERS, Words, mix, split_words, text_slices
 from millstream.sources.tables import read_table
 
 MAX_LABELLED = 200_000
-DISCOUNT = 1.0  # toxic texts
-CONTEXT_BITS = 64
+DISCOUNT = 4  # what a few texts share by chance or by copying is no evidence
+FOLDS = 4
+ANY = 1  # stands for the preceding word where a word is counted alone
+
+
+class Ratios(NamedTuple):
+    """Sorted hashes, and the log of the toxic over the ordinary probability for each."""
+
+    keys: np.ndarray
+    logs: np.ndarray
+
+    def of(self, keys: np.ndarray, other: float = 0.0) -> np.ndarray:
+        if not len(self.keys):
+            return np.full(len(keys), other)
+        place = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[place] == keys, self.logs[place], other)
 
 
 class Toxicity(NamedTuple):
-    words: np.ndarray  # sorted hashes of the words that one class uses more
-    ratio: np.ndarray  # log of toxic over ordinary probability
+    pairs: Ratios  # of a word after another, where the pair is frequent enough
+    contexts: Ratios  # of backing off after a word; 0 for all others
+    words: np.ndarray  # sorted hashes of the words that are frequent enough
+    word_logs: np.ndarray
     rest: float  # the same for all other words
     weights: np.ndarray  # of the worst word, of the whole text, and the constant
 
 
-def labelled_ids(labels: DataFrame, id_col: str, label_col: str, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted ids and their labels: all labelled rows, or `most` of them in order of a hash."""
+NOTHING = Toxicity(Ratios(np.zeros(0, np.uint64), np.zeros(0)), Ratios(np.zeros(0, np.uint64), np.zeros(0)), np.zeros(0, np.uint64), np.zeros(0), 0.0, np.array([0.0, 0.0, -10.0]))
+
+
+def labelled_ids(docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted ids and labels of one text of each wording: all labelled ones, or `most` of them in order of a hash."""
     rows = labels.select(F.col(id_col).cast("long").alias("id"), F.col(label_col).cast("int").alias("label")).dropna()
-    rows = rows.groupBy("id").agg(F.max("label").alias("label"))
-    rows = rows.orderBy(F.xxhash64("id"), "id").limit(most).toPandas().sort_values("id")
-    return rows["id"].to_numpy(np.int64), rows["label"].to_numpy(int)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("wording"))
+    rows = texts.join(rows.groupBy("id").agg(F.max("label").alias("label")), "id")
+    once = rows.groupBy("wording").agg(F.min(F.struct("id", "label")).alias("first")).groupBy("first.id").agg(F.max("first.label").alias("label"))
+    found = once.orderBy(F.xxhash64("id"), "id").limit(most).toPandas().sort_values("id")
+    return found["id"].to_numpy(np.int64), found["label"].to_numpy(int)
 
 
 def _labels(ids: pa.Array, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
@@ -52,63 +77,120 @@ def _labels(ids: pa.Array, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     return np.where((known[0][place] == own) & np.array(ids.is_valid()), known[1][place], -1)
 
 
-def count_words(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
-    """(word, toxic, ordinary, contexts): how many labelled texts have each word; contexts has a bit for each group of preceding words."""
+def _folds(ids: pa.Array) -> np.ndarray:
+    return (mix(ids.fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)) % np.uint64(FOLDS)).astype(int)
+
+
+def preceding(words: Words) -> np.ndarray:
+    """The hash of the word before each word, 0 for the first of a text."""
+    before = np.zeros(len(words.hashes), np.uint64)
+    before[1:] = words.hashes[:-1]
+    starts = words.bounds[:-1]
+    before[starts[starts < len(before)]] = 0
+    return before
+
+
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(before * np.uint64(31) + word)
+
+
+COUNTS = [f"{name}_{fold}" for fold in range(FOLDS) for name in ("ordinary", "toxic")]
+
+
+def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
+    """(before, word) and in how many labelled texts of each fold and class the pair stands, or with ANY before it the word."""
 
     def count(batches):
         for part, texts in text_slices(batches):
             label = _labels(part.column(0), known.value)
+            group = (2 * _folds(part.column(0)) + label)[label >= 0]
             words = split_words(texts.filter(pa.array(label >= 0)), LETTERS)
-            doc = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-            before = np.concatenate([np.zeros(1, np.uint64), words.hashes[:-1]])[: len(words.hashes)]
-            order = np.lexsort((doc, words.hashes))
-            word, doc, bits = words.hashes[order], doc[order], np.uint64(1) << (before[order] % np.uint64(CONTEXT_BITS))
-            once = np.ones(len(doc), bool)
-            once[1:] = (word[1:] != word[:-1]) | (doc[1:] != doc[:-1])
-            toxic = label[label >= 0][doc] * once
-            found, starts = np.unique(word, return_index=True)
-            sums = lambda f, x: f.reduceat(x, starts) if len(starts) else x
-            n_toxic, total, contexts = sums(np.add, toxic), sums(np.add, once.astype(int)), sums(np.bitwise_or, bits)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n_toxic, pa.int64()), pa.array(total - n_toxic, pa.int64()), pa.array(contexts.view(np.int64))], names=["word", "toxic", "ordinary", "contexts"])
-
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, "word long, toxic long, ordinary long, contexts long")
-    return rows.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"), F.bit_or("contexts").alias("contexts"))
+            if not len(words.hashes):
+                continue
+            doc, word = (np.tile(x, 2) for x in (np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), words.hashes))
+            before = np.concatenate([preceding(words), np.full(len(words.hashes), ANY, np.uint64)])
+            order = np.lexsort((doc, word, before))
+            before, word, doc = before[order], word[order], doc[order]
+            new = np.ones(len(doc), bool)
+            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
+            once = new.copy()
+            once[1:] |= doc[1:] != doc[:-1]
+            starts = np.flatnonzero(new)
+            sums = [np.add.reduceat(once & (group[doc] == g), starts, dtype=np.int32) for g in range(len(COUNTS))]
+            yield pa.RecordBatch.from_arrays([*(pa.array(x[starts].view(np.int64)) for x in (before, word)), *map(pa.array, sums)], names=["before", "word", *COUNTS])
+
+    schema = ", ".join(["before long", "word long", *(f"{c} int" for c in COUNTS)])
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, schema)
+    return rows.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in COUNTS])
+
+
+def class_models(counts: DataFrame) -> dict[int, Toxicity]:
+    """Models by the fold that they leave out, and one of all texts under FOLDS; those without texts of both classes are missing."""
+    classes = ("toxic", "ordinary")
+    total = {c: reduce(add, [F.col(f"{c}_{k}") for k in range(FOLDS)]) for c in classes}
+    without = [F.struct(*[(total[c] - (F.col(f"{c}_{k}") if k < FOLDS else 0)).alias(c) for c in classes]) for k in range(FOLDS + 1)]
+    pairs = counts.select("before", "word", F.posexplode(F.array(*without)).alias("model", "n")).select("model", "before", "word", "n.*")
+    pairs = pairs.where((F.col("toxic") > 0) | (F.col("ordinary") > 0))
+    taken = lambda c: F.least(F.col(c), F.lit(DISCOUNT))
+    alone = F.col("before") == ANY
+    words = pairs.groupBy("model", "word").agg(F.count_if(~alone).alias("shared"), *[F.sum(F.when(alone, F.col(c))).alias(f"{c}_words") for c in classes]).checkpoint()
+    pairs = pairs.where(~alone)
+    sums = words.groupBy("model").agg(F.sum("shared").alias("all"), *[F.sum(f"{c}_words").alias(f"{c}_all") for c in classes], *[F.sum(taken(f"{c}_words")).alias(f"{c}_taken") for c in classes])
+    sums = sums.where((F.col("toxic_all") > 0) & (F.col("ordinary_all") > 0))
+    single = lambda c: (F.col(f"{c}_words") - taken(f"{c}_words") + F.col(f"{c}_taken") * F.col("shared") / F.col("all")) / F.col(f"{c}_all")
+    words = words.join(F.broadcast(sums), "model").select("model", "word", *[single(c).alias(f"{c}_alone") for c in classes], F.greatest(*[f"{c}_words" for c in classes]).alias("most"))
+    contexts = pairs.groupBy("model", "before").agg(*[F.sum(c).alias(f"{c}_n") for c in classes], *[F.sum(taken(c)).alias(f"{c}_back") for c in classes])
+    # After a word whose pairs are all rare, everything is left to the words alone.
+    contexts = contexts.where(reduce(add, [F.col(f"{c}_back") for c in classes]) < reduce(add, [F.col(f"{c}_n") for c in classes]))
+    back = lambda c: F.when(F.col(f"{c}_n") == 0, 1.0).otherwise(F.try_divide(f"{c}_back", f"{c}_n"))
+    after = lambda c: F.coalesce(F.try_divide(F.col(c) - taken(c), f"{c}_n"), F.lit(0.0)) + back(c) * F.col(f"{c}_alone")
+    ratio = lambda p: F.log(p("toxic") / p("ordinary")).alias("log")
+    frequent = pairs.where(F.greatest(*classes) > DISCOUNT).join(contexts, ["model", "before"]).join(words, ["model", "word"])
+    none = F.lit(0).cast("long")
+    found = frequent.select("model", F.lit("pair").alias("kind"), "before", "word", ratio(after))
+    found = found.unionByName(contexts.select("model", F.lit("context").alias("kind"), "before", none.alias("word"), ratio(back)))
+    found = found.unionByName(words.where(F.col("most") > DISCOUNT).select("model", F.lit("word").alias("kind"), none.alias("before"), "word", ratio(lambda c: F.col(f"{c}_alone"))))
+    rows = dict(list(found.toPandas().groupby(["model", "kind"])))
+
+    def ratios(model: int, kind: str) -> Ratios:
+        if (model, kind) not in rows:
+            return NOTHING.pairs
+        part = rows[model, kind]
+        before, word = (part[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
+        keys = {"pair": pair_keys(before, word), "context": before, "word": word}[kind]
+        order = np.argsort(keys)
+        return Ratios(keys[order], part["log"].to_numpy(float)[order])
+
+    rest = {s["model"]: np.log(s["toxic_taken"] / s["toxic_all"]) - np.log(s["ordinary_taken"] / s["ordinary_all"]) for s in sums.collect()}
+    return {m: Toxicity(ratios(m, "pair"), ratios(m, "context"), *ratios(m, "word"), float(r), NOTHING.weights) for m, r in rest.items()}
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> Toxicity:
     """Both models and the curve, from texts with a label (1: toxic, 0: ordinary) in `labels`.
 
     At most `max_labelled` labelled texts are used, which bounds the model;
-    with fewer, all are.  Without texts of both classes nothing is toxic.
+    with fewer, all are.  Texts of the same wording count once.  Without texts
+    of both classes nothing is toxic.
     """
-    spark = docs.sparkSession
-    known = spark.sparkContext.broadcast(labelled_ids(labels, id_col, label_col, max_labelled))
-    counts = count_words(docs, known, id_col, text_col).checkpoint()
-    seen = F.bit_count("contexts")
-    # The number of groups that were met tells about how many different words there were.
-    # Backoff can't return more to a word than the discount took, so that frequent words don't drain the others.
-    different = F.least(F.lit(DISCOUNT), -CONTEXT_BITS * F.log(1 - F.least(seen, F.lit(CONTEXT_BITS - 0.5)) / CONTEXT_BITS))
-    n_toxic, n_ordinary, n_contexts = (x or 0 for x in counts.agg(F.sum("toxic"), F.sum("ordinary"), F.sum(different)).first())
-    if not n_toxic or not n_ordinary:
-        return Toxicity(np.zeros(0, np.uint64), np.zeros(0), 0.0, np.array([0.0, 0.0, -10.0]))
-    discount = DISCOUNT / n_toxic  # the same frequency in both classes
-    taken = counts.select(F.least(F.col("toxic") / n_toxic, F.lit(discount)).alias("t"), F.least(F.col("ordinary") / n_ordinary, F.lit(discount)).alias("o")).agg(F.sum("t"), F.sum("o")).first()
-    common = counts.where((F.col("toxic") / n_toxic > discount) | (F.col("ordinary") / n_ordinary > discount))
-    kept = common.select("word", "toxic", "ordinary", (different / n_contexts).alias("shared")).toPandas().sort_values("word")
-    p = [np.maximum(kept[name] / n - discount, 0) + back * kept["shared"] for name, n, back in (("toxic", n_toxic, taken[0]), ("ordinary", n_ordinary, taken[1]))]
-    words = kept["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    model = Toxicity(words[order], np.log(p[0] / p[1]).to_numpy()[order], float(np.log(taken[0] / taken[1])), np.zeros(3))
-    return model._replace(weights=fit_weights(docs, model, known, id_col, text_col))
+    known = docs.sparkSession.sparkContext.broadcast(labelled_ids(docs, labels, id_col, text_col, label_col, max_labelled))
+    models = class_models(count_pairs(docs, known, id_col, text_col).checkpoint())
+    if FOLDS not in models:
+        return NOTHING
+    return models[FOLDS]._replace(weights=fit_weights(docs, models, known, id_col, text_col))
+
+
+def word_ratios(words: Words, model: Toxicity) -> np.ndarray:
+    """Log of the toxic over the ordinary probability of each word after the one before it."""
+    before = preceding(words)
+    alone = Ratios(model.words, model.word_logs).of(words.hashes, model.rest) + model.contexts.of(before)
+    pair = model.pairs.of(pair_keys(before, words.hashes), np.nan)
+    return np.where(np.isnan(pair), alone, pair)
 
 
 def log_ratios(texts: pa.Array, model: Toxicity) -> np.ndarray:
     """Text -> (log ratio of its most toxic word, mean log ratio of all its words, 1); no words count as zero."""
     words = split_words(texts, LETTERS)
-    ratio = np.full(len(words.hashes), model.rest)
-    if len(model.words):
-        place = np.minimum(np.searchsorted(model.words, words.hashes), len(model.words) - 1)
-        ratio = np.where(model.words[place] == words.hashes, model.ratio[place], model.rest)
+    ratio = word_ratios(words, model)
     sizes = np.diff(words.bounds)
     result = np.zeros((len(sizes), 3))
     result[:, 2] = 1
@@ -123,14 +205,17 @@ def probability(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
 
 
-def fit_weights(docs: DataFrame, model: Toxicity, known, id_col: str, text_col: str) -> np.ndarray:
-    """Logistic regression on the labelled texts, by Newton's method."""
+def fit_weights(docs: DataFrame, models: dict[int, Toxicity], known, id_col: str, text_col: str) -> np.ndarray:
+    """Logistic regression by Newton's method on the labelled texts, each measured by the model that leaves its fold out."""
+    shared = docs.sparkSession.sparkContext.broadcast({k: m for k, m in models.items() if k < FOLDS})
 
     def measure(batches):
         for part, texts in text_slices(batches):
-            label = _labels(part.column(0), known.value)
-            x = log_ratios(texts.filter(pa.array(label >= 0)), model)
-            yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), pa.array(label[label >= 0], pa.int32())], names=["worst", "mean", "label"])
+            label, fold = _labels(part.column(0), known.value), _folds(part.column(0))
+            for k, model in shared.value.items():
+                own = (label >= 0) & (fold == k)
+                x = log_ratios(texts.filter(pa.array(own)), model)
+                yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), pa.array(label[own], pa.int32())], names=["worst", "mean", "label"])
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(measure, "worst double, mean double, label int").toPandas()
     x, y = np.column_stack([rows["worst"], rows["mean"], np.ones(len(rows))]), rows["label"].to_numpy(float)
