@@ -15,8 +15,6 @@ texts that the models which measure them haven't seen.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -24,13 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millstream.llm.text import LETTERS, Words, mix, split_words, text_slices
+from millstream.llm.text import LETTERS, Words, mix, pack, split_words, text_slices
 from millstream.sources.tables import read_table
 
 MAX_LABELLED = 200_000
 DISCOUNT = 4  # what a few texts share by chance or by copying is no evidence
 FOLDS = 4
-ANY = 1  # stands for the preceding word where a word is counted alone
+PARTS = 128
+ALONE, NEXT, SUMS = 1, 2, 3  # stand in place of a preceding word
 
 
 class Ratios(NamedTuple):
@@ -94,11 +93,23 @@ def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(31) + word)
 
 
-COUNTS = [f"{name}_{fold}" for fold in range(FOLDS) for name in ("ordinary", "toxic")]
+def totals(keys: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray], ...]:
+    """The different combinations of keys, sorted by the last key first, and the sums of the values for each."""
+    order = np.lexsort(keys)
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    starts = np.flatnonzero(new)
+    return [k[order][starts] for k in keys], [np.add.reduceat(v[order], starts, dtype=np.int64) for v in values]
 
 
 def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
-    """(before, word) and in how many labelled texts of each fold and class the pair stands, or with ANY before it the word."""
+    """(before, word, counts): in how many labelled texts each frequent pair stands, by fold and class.
+
+    With ALONE before it, a word is counted by itself, and the number of
+    different words before it in each model follows; with NEXT, the words after
+    it are counted.  SUMS has what a part of the words adds up to in each model.
+    Only labelled texts are counted, so their number bounds a group's size.
+    """
 
     def count(batches):
         for part, texts in text_slices(batches):
@@ -107,62 +118,81 @@ def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame
             words = split_words(texts.filter(pa.array(label >= 0)), LETTERS)
             if not len(words.hashes):
                 continue
-            doc, word = (np.tile(x, 2) for x in (np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), words.hashes))
-            before = np.concatenate([preceding(words), np.full(len(words.hashes), ANY, np.uint64)])
-            order = np.lexsort((doc, word, before))
-            before, word, doc = before[order], word[order], doc[order]
-            new = np.ones(len(doc), bool)
-            new[1:] = (before[1:] != before[:-1]) | (word[1:] != word[:-1])
-            once = new.copy()
-            once[1:] |= doc[1:] != doc[:-1]
-            starts = np.flatnonzero(new)
-            sums = [np.add.reduceat(once & (group[doc] == g), starts, dtype=np.int32) for g in range(len(COUNTS))]
-            yield pa.RecordBatch.from_arrays([*(pa.array(x[starts].view(np.int64)) for x in (before, word)), *map(pa.array, sums)], names=["before", "word", *COUNTS])
-
-    schema = ", ".join(["before long", "word long", *(f"{c} int" for c in COUNTS)])
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, schema)
-    return rows.groupBy("before", "word").agg(*[F.sum(c).alias(c) for c in COUNTS])
+            doc = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+            (doc, before, word), _ = totals([doc, preceding(words), words.hashes])
+            (own, single), _ = totals([doc, word])
+            fixed = lambda like, value: np.full(len(like), value, np.uint64)
+            before, word = np.concatenate([before, fixed(single, ALONE), fixed(before, NEXT)]), np.concatenate([word, single, before])
+            (g, before, word), (n,) = totals([group[np.concatenate([doc, own, doc])], before, word], np.ones(len(word), int))
+            part_of = (word % np.uint64(PARTS)).astype(int)
+            for k in np.unique(part_of):
+                here = part_of == k
+                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([pack(x[here])]) for x in (before, word, g.astype(np.uint8), n.astype(np.uint32)))], names=["part", "before", "word", "class", "n"])
+
+    def merge(rows: pa.Table) -> pa.Table:
+        before, word, g, n = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("before", np.uint64), ("word", np.uint64), ("class", np.uint8), ("n", np.uint32)))
+        (before, word), n = totals([before, word], *[n * (g == k) for k in range(2 * FOLDS)])
+        n = np.column_stack(n)
+        model = by_model(n)
+        alone, pair = before == ALONE, (before != ALONE) & (before != NEXT)
+        place = np.searchsorted(word[alone], word[pair])
+        different = np.column_stack([np.bincount(place, model[pair, k].any(axis=1), alone.sum()) for k in range(FOLDS + 1)]).astype(np.int64)
+        single = model[alone]
+        sums = np.concatenate([different.sum(axis=0), single.sum(axis=0).ravel(), np.minimum(single, DISCOUNT).sum(axis=0).ravel()])
+        counts = np.zeros((len(n), 3 * FOLDS + 1), np.int64)
+        counts[:, : 2 * FOLDS] = n
+        counts[alone, 2 * FOLDS :] = different
+        kept = np.flatnonzero(model[:, FOLDS].max(axis=1) > DISCOUNT)
+        keys = [pa.array(np.append(k[kept], np.uint64(last)).view(np.int64)) for k, last in ((before, SUMS), (word, 0))]
+        return pa.table([*keys, pa.array([*counts[kept], sums], pa.list_(pa.int64()))], names=["before", "word", "counts"])
+
+    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, "part int, before binary, word binary, class binary, n binary")
+    return rows.groupBy("part").applyInArrow(merge, "before long, word long, counts array<long>")
+
+
+def by_model(n: np.ndarray) -> np.ndarray:
+    """Counts by fold and class -> counts by model and class; model k leaves fold k out, the last one none."""
+    n = n.reshape(len(n), FOLDS, 2)
+    everything = n.sum(axis=1, keepdims=True)
+    return np.concatenate([everything - n, everything], axis=1)
 
 
 def class_models(counts: DataFrame) -> dict[int, Toxicity]:
     """Models by the fold that they leave out, and one of all texts under FOLDS; those without texts of both classes are missing."""
-    classes = ("toxic", "ordinary")
-    total = {c: reduce(add, [F.col(f"{c}_{k}") for k in range(FOLDS)]) for c in classes}
-    without = [F.struct(*[(total[c] - (F.col(f"{c}_{k}") if k < FOLDS else 0)).alias(c) for c in classes]) for k in range(FOLDS + 1)]
-    pairs = counts.select("before", "word", F.posexplode(F.array(*without)).alias("model", "n")).select("model", "before", "word", "n.*")
-    pairs = pairs.where((F.col("toxic") > 0) | (F.col("ordinary") > 0))
-    taken = lambda c: F.least(F.col(c), F.lit(DISCOUNT))
-    alone = F.col("before") == ANY
-    words = pairs.groupBy("model", "word").agg(F.count_if(~alone).alias("shared"), *[F.sum(F.when(alone, F.col(c))).alias(f"{c}_words") for c in classes]).checkpoint()
-    pairs = pairs.where(~alone)
-    sums = words.groupBy("model").agg(F.sum("shared").alias("all"), *[F.sum(f"{c}_words").alias(f"{c}_all") for c in classes], *[F.sum(taken(f"{c}_words")).alias(f"{c}_taken") for c in classes])
-    sums = sums.where((F.col("toxic_all") > 0) & (F.col("ordinary_all") > 0))
-    single = lambda c: (F.col(f"{c}_words") - taken(f"{c}_words") + F.col(f"{c}_taken") * F.col("shared") / F.col("all")) / F.col(f"{c}_all")
-    words = words.join(F.broadcast(sums), "model").select("model", "word", *[single(c).alias(f"{c}_alone") for c in classes], F.greatest(*[f"{c}_words" for c in classes]).alias("most"))
-    contexts = pairs.groupBy("model", "before").agg(*[F.sum(c).alias(f"{c}_n") for c in classes], *[F.sum(taken(c)).alias(f"{c}_back") for c in classes])
-    # After a word whose pairs are all rare, everything is left to the words alone.
-    contexts = contexts.where(reduce(add, [F.col(f"{c}_back") for c in classes]) < reduce(add, [F.col(f"{c}_n") for c in classes]))
-    back = lambda c: F.when(F.col(f"{c}_n") == 0, 1.0).otherwise(F.try_divide(f"{c}_back", f"{c}_n"))
-    after = lambda c: F.coalesce(F.try_divide(F.col(c) - taken(c), f"{c}_n"), F.lit(0.0)) + back(c) * F.col(f"{c}_alone")
-    ratio = lambda p: F.log(p("toxic") / p("ordinary")).alias("log")
-    frequent = pairs.where(F.greatest(*classes) > DISCOUNT).join(contexts, ["model", "before"]).join(words, ["model", "word"])
-    none = F.lit(0).cast("long")
-    found = frequent.select("model", F.lit("pair").alias("kind"), "before", "word", ratio(after))
-    found = found.unionByName(contexts.select("model", F.lit("context").alias("kind"), "before", none.alias("word"), ratio(back)))
-    found = found.unionByName(words.where(F.col("most") > DISCOUNT).select("model", F.lit("word").alias("kind"), none.alias("before"), "word", ratio(lambda c: F.col(f"{c}_alone"))))
-    rows = dict(list(found.toPandas().groupby(["model", "kind"])))
-
-    def ratios(model: int, kind: str) -> Ratios:
-        if (model, kind) not in rows:
-            return NOTHING.pairs
-        part = rows[model, kind]
-        before, word = (part[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
-        keys = {"pair": pair_keys(before, word), "context": before, "word": word}[kind]
+    rows = counts.toPandas()
+    before, word = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
+    take = lambda which: np.array(rows["counts"][which].tolist(), np.int64)
+    if not len(rows):
+        return {}
+    size = FOLDS + 1
+    sums = take(before == SUMS).sum(axis=0)
+    different, (everything, taken) = sums[:size], sums[size:].reshape(2, size, 2)
+    alone = np.flatnonzero(before == ALONE)
+    alone = alone[np.argsort(word[alone])]
+    after = np.flatnonzero(before == NEXT)
+    after = after[np.argsort(word[after])]
+    pair = np.flatnonzero(~np.isin(before, [ALONE, NEXT, SUMS]))
+    words, contexts = word[alone], word[after]
+    single, following, pairs = (take(x).reshape(len(x), 2 * FOLDS + size) for x in (alone, after, pair))
+    n_single, n_after, n_pair = (by_model(x[:, : 2 * FOLDS]) for x in (single, following, pairs))
+    of_word, of_context = np.searchsorted(words, word[pair]), np.searchsorted(contexts, before[pair])
+    models = {}
+    for k in range(size):
+        if not everything[k].all():
+            continue
+        p = (np.maximum(n_single[:, k] - DISCOUNT, 0) + taken[k] * (single[:, 2 * FOLDS + k] / different[k])[:, None]) / everything[k]
+        above, total = np.maximum(n_pair[:, k] - DISCOUNT, 0), n_after[:, k]
+        used = np.column_stack([np.bincount(of_context, above[:, c], len(contexts)) for c in (0, 1)])
+        left = np.where(total > 0, 1 - used / np.maximum(total, 1), 1.0)
+        known = (p > 0).all(axis=1)  # a word that only the fold left out has is not known
+        both = above / np.maximum(total[of_context], 1) + left[of_context] * p[of_word]
+        log = lambda x: np.log(x[:, 1]) - np.log(x[:, 0])
+        seen = known[of_word] & (above > 0).any(axis=1)
+        keys = pair_keys(before[pair], word[pair])[seen]
         order = np.argsort(keys)
-        return Ratios(keys[order], part["log"].to_numpy(float)[order])
-
-    rest = {s["model"]: np.log(s["toxic_taken"] / s["toxic_all"]) - np.log(s["ordinary_taken"] / s["ordinary_all"]) for s in sums.collect()}
-    return {m: Toxicity(ratios(m, "pair"), ratios(m, "context"), *ratios(m, "word"), float(r), NOTHING.weights) for m, r in rest.items()}
+        rest = float(log(taken[k : k + 1] / everything[k : k + 1])[0])
+        models[k] = Toxicity(Ratios(keys[order], log(both[seen])[order]), Ratios(contexts, log(left)), words[known], log(p[known]), rest, NOTHING.weights)
+    return models
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = MAX_LABELLED) -> Toxicity:
@@ -173,7 +203,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     of both classes nothing is toxic.
     """
     known = docs.sparkSession.sparkContext.broadcast(labelled_ids(docs, labels, id_col, text_col, label_col, max_labelled))
-    models = class_models(count_pairs(docs, known, id_col, text_col).checkpoint())
+    models = class_models(count_pairs(docs, known, id_col, text_col))
     if FOLDS not in models:
         return NOTHING
     return models[FOLDS]._replace(weights=fit_weights(docs, models, known, id_col, text_col))
