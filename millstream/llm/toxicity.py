@@ -29,7 +29,7 @@ MAX_LABELLED = 200_000
 DISCOUNT = 4  # what a few texts share by chance or by copying is no evidence
 FOLDS = 4
 PARTS = 128
-ALONE, NEXT, SUMS = 1, 2, 3  # stand in place of a preceding word
+ALONE, NEXT = 1, 2  # stand in place of a preceding word
 
 
 class Ratios(NamedTuple):
@@ -103,11 +103,11 @@ def totals(keys: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray
 
 
 def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
-    """(before, word, counts): in how many labelled texts each frequent pair stands, by fold and class.
+    """Packed (before, word, counts): in how many labelled texts each frequent pair stands, by fold and class.
 
     With ALONE before it, a word is counted by itself, and the number of
     different words before it in each model follows; with NEXT, the words after
-    it are counted.  SUMS has what a part of the words adds up to in each model.
+    it are counted.  `sums` has what a part of the words adds up to in each model.
     Only labelled texts are counted, so their number bounds a group's size.
     """
 
@@ -143,11 +143,11 @@ def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame
         counts[:, : 2 * FOLDS] = n
         counts[alone, 2 * FOLDS :] = different
         kept = np.flatnonzero(model[:, FOLDS].max(axis=1) > DISCOUNT)
-        keys = [pa.array(np.append(k[kept], np.uint64(last)).view(np.int64)) for k, last in ((before, SUMS), (word, 0))]
-        return pa.table([*keys, pa.array([*counts[kept], sums], pa.list_(pa.int64()))], names=["before", "word", "counts"])
+        packed = (before[kept], word[kept], counts[kept].astype(np.int32), sums)
+        return pa.table([pa.array([pack(x)]) for x in packed], names=["before", "word", "counts", "sums"])
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, "part int, before binary, word binary, class binary, n binary")
-    return rows.groupBy("part").applyInArrow(merge, "before long, word long, counts array<long>")
+    return rows.groupBy("part").applyInArrow(merge, "before binary, word binary, counts binary, sums binary")
 
 
 def by_model(n: np.ndarray) -> np.ndarray:
@@ -160,27 +160,25 @@ def by_model(n: np.ndarray) -> np.ndarray:
 def class_models(counts: DataFrame) -> dict[int, Toxicity]:
     """Models by the fold that they leave out, and one of all texts under FOLDS; those without texts of both classes are missing."""
     rows = counts.toPandas()
-    before, word = (rows[c].to_numpy(np.int64).view(np.uint64) for c in ("before", "word"))
-    take = lambda which: np.array(rows["counts"][which].tolist(), np.int64)
     if not len(rows):
         return {}
-    size = FOLDS + 1
-    sums = take(before == SUMS).sum(axis=0)
+    read = lambda column, kind: np.frombuffer(b"".join(rows.pop(column)), kind)
+    before, word, size = read("before", np.uint64), read("word", np.uint64), FOLDS + 1
+    n, sums = read("counts", np.int32).reshape(len(word), 2 * FOLDS + size), read("sums", np.int64).reshape(-1, 5 * size).sum(axis=0)
     different, (everything, taken) = sums[:size], sums[size:].reshape(2, size, 2)
     alone = np.flatnonzero(before == ALONE)
     alone = alone[np.argsort(word[alone])]
     after = np.flatnonzero(before == NEXT)
     after = after[np.argsort(word[after])]
-    pair = np.flatnonzero(~np.isin(before, [ALONE, NEXT, SUMS]))
+    pair = np.flatnonzero((before != ALONE) & (before != NEXT))
     words, contexts = word[alone], word[after]
-    single, following, pairs = (take(x).reshape(len(x), 2 * FOLDS + size) for x in (alone, after, pair))
-    n_single, n_after, n_pair = (by_model(x[:, : 2 * FOLDS]) for x in (single, following, pairs))
+    n_single, n_after, n_pair = (by_model(n[x, : 2 * FOLDS]) for x in (alone, after, pair))
     of_word, of_context = np.searchsorted(words, word[pair]), np.searchsorted(contexts, before[pair])
     models = {}
     for k in range(size):
         if not everything[k].all():
             continue
-        p = (np.maximum(n_single[:, k] - DISCOUNT, 0) + taken[k] * (single[:, 2 * FOLDS + k] / different[k])[:, None]) / everything[k]
+        p = (np.maximum(n_single[:, k] - DISCOUNT, 0) + taken[k] * (n[alone, 2 * FOLDS + k] / different[k])[:, None]) / everything[k]
         above, total = np.maximum(n_pair[:, k] - DISCOUNT, 0), n_after[:, k]
         used = np.column_stack([np.bincount(of_context, above[:, c], len(contexts)) for c in (0, 1)])
         left = np.where(total > 0, 1 - used / np.maximum(total, 1), 1.0)
