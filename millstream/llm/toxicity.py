@@ -153,7 +153,7 @@ def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame
 def by_model(n: np.ndarray) -> np.ndarray:
     """Counts by fold and class -> counts by model and class; model k leaves fold k out, the last one none."""
     n = n.reshape(len(n), FOLDS, 2)
-    everything = n.sum(axis=1, keepdims=True)
+    everything = n.sum(axis=1, keepdims=True, dtype=n.dtype)
     return np.concatenate([everything - n, everything], axis=1)
 
 
