@@ -31,3 +31,11 @@ def rows(spark):
 def test_summary_of_an_ordered_scan(rows, plan):
     text = plan(sequence.ordered_scan(rows, ["k"], ["i"], sequence.hour_bucket("t"), position="n"))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_steps_of_a_chain(spark, plan):
+    edges = spark.range(3).select(F.lit(1).alias("k"), F.col("id").alias("node"), (F.col("id") + 1).alias("nxt"))
+    chain = follow_chain(edges, ["k"], edges.where("node = 0"))
+    text = plan(chain)
+    assert "SortMergeJoin" in text and "Broadcast" not in text
+    assert sorted(r.node for r in chain.collect()) == [0, 1, 2, 3]
