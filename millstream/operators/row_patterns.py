@@ -18,10 +18,13 @@ from __future__ import annotations
 
 import pickle
 from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from itertools import product
+from itertools import groupby, islice, product
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,29 +80,46 @@ def needed(steps: list[Step]) -> list[tuple[str, int]]:
     return [("from" if s.later else "at", k) for k, s in enumerate(steps) if k] + [("at", k) for k, s in enumerate(steps) if s.more and (s.later or not k)]
 
 
-def ordered(group: pd.DataFrame) -> tuple[list, list]:
-    rows = sorted(zip(map(tuple, group["place"]), group["flags"], strict=True))  # places differ
-    return [r[0] for r in rows], [r[1] for r in rows]
+def in_groups(rows: DataFrame, keys: list[str], order: list[str], work: Callable[[tuple, list[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
+    """What `work` makes of each group of rows; it gets the group's values of `keys`, then the rows' other columns, in order.
+
+    Most groups are a few rows, for which a table of their own would take far
+    longer than the work.  So sorted rows are read one after the other, and
+    results of many groups leave together.
+    """
+    others = [c for c in rows.columns if c not in keys]
+    names = [field.split()[0] for field in schema.split(", ")]
+
+    def plain(column: pd.Series) -> list:
+        return [tuple(v.tolist()) if isinstance(v, np.ndarray) else v for v in column.tolist()]
+
+    def run(tables: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = (row for t in tables for row in zip(zip(*(plain(t[c]) for c in keys)), zip(*(plain(t[c]) for c in others))))
+        made = (new for name, group in groupby(read, itemgetter(0)) for new in work(name, [row for _, row in group]))
+        while some := list(islice(made, 10_000)):
+            yield pd.DataFrame(some, columns=names, dtype=object)
+
+    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def what_follows(rows: DataFrame, steps: list[Step]) -> DataFrame:
     """(key, block, following): for each block, what the key's later blocks offer."""
     slots = needed(steps)
 
-    def summarise(group: pd.DataFrame) -> pd.DataFrame:
-        places, flags = ordered(group)
+    def summarise(name: tuple, group: list) -> Iterator[tuple]:
+        places, flags = zip(*group, strict=True)
         maps = {}
         for known in product([False, True], repeat=len(slots)):
             # A slot's own name stands for its unknown value.
             following = {slot: ((0,) * len(steps), slot) for slot, there in zip(slots, known, strict=True) if there}
             offer = scan_back(flags, places, steps, following)[1]
             maps[known] = {slot: offer.get(slot) for slot in slots}
-        return pd.DataFrame({"key": group["key"].iloc[:1], "block": group["block"].iloc[:1], "maps": [pickle.dumps(maps)]})
+        yield *name, pickle.dumps(maps)
 
-    def compose(group: pd.DataFrame) -> pd.DataFrame:
-        group, following, out = group.sort_values("block", ascending=False), {}, []
-        for maps in group["maps"]:
-            out.append(pickle.dumps(following))
+    def compose(name: tuple, group: list) -> Iterator[tuple]:
+        following = {}
+        for block, maps in reversed(group):
+            yield *name, block, pickle.dumps(following)
             offer = pickle.loads(maps)[tuple(following.get(slot) is not None for slot in slots)]
             filled = {}
             for slot, value in offer.items():
@@ -108,10 +128,9 @@ def what_follows(rows: DataFrame, steps: list[Step]) -> DataFrame:
                     value = tuple(a + b for a, b in zip(value[0], rest[0], strict=True)), rest[1]
                 filled[slot] = value
             following = filled
-        return group[["key", "block"]].assign(following=out)
 
-    maps = rows.groupBy("key", "block").applyInPandas(summarise, "key string, block long, maps binary")
-    return maps.groupBy("key").applyInPandas(compose, "key string, block long, following binary")
+    maps = in_groups(rows.select("key", "block", "place", "flags"), ["key", "block"], ["place"], summarise, "key string, block long, maps binary")
+    return in_groups(maps, ["key"], ["block"], compose, "key string, block long, following binary")
 
 
 def find_candidates(rows: DataFrame, pattern: Pattern, block_ms: int) -> DataFrame:
@@ -119,63 +138,60 @@ def find_candidates(rows: DataFrame, pattern: Pattern, block_ms: int) -> DataFra
     steps, limit = pattern.steps, pattern.within_ms
     block_of = lambda place: place[0] // 1000 // block_ms
 
-    def find(group: pd.DataFrame) -> pd.DataFrame:
-        known = group["following"].dropna()
-        block, group = group["block"].iloc[0], group[group["place"].notna()]
-        places, flags = ordered(group)
-        found = []
-        for i, match in enumerate(scan_back(flags, places, steps, pickle.loads(known.iloc[0]) if len(known) else {})[0]):
-            if match and limit and match[1][0] - places[i][0] >= limit * 1000:
+    def find(name: tuple, group: list) -> Iterator[tuple]:
+        known = [following for _, _, following in group if following is not None]
+        group = [row for row in group if row[0] is not None]
+        places, flags = [row[0] for row in group], [row[1] for row in group]
+        for i, match in enumerate(scan_back(flags, places, steps, pickle.loads(known[0]) if known else {})[0]):
+            if not match or block_of(places[i]) != name[1]:
+                continue
+            if limit and match[1][0] - places[i][0] >= limit * 1000:
                 # The match of choice takes too long; another may not.
                 end = bisect_right(places, (places[i][0] + limit * 1000 - 1, float("inf")))
                 match = scan_back(flags[i:end], places[i:end], steps, {})[0][0]
-            if match and block_of(places[i]) == block:
-                found.append((places[i], match[1], block_of(match[1]), match[0]))
-        out = pd.DataFrame(found, columns=["first", "last", "last_block", "step_rows"])
-        return out.assign(key=group["key"].iloc[0] if len(group) else "", block=block)
+            if match:
+                yield *name, places[i], match[1], block_of(match[1]), match[0]
 
     none = F.lit(None).cast("binary").alias("following")
     if limit:
         seen = rows.withColumn("block", F.explode(F.array("block", F.col("block") - 1))).select("key", "block", "place", "flags", none)
     else:
         seen = rows.select("key", "block", "place", "flags", none).unionByName(what_follows(rows, steps), allowMissingColumns=True)
-    return seen.groupBy("key", "block").applyInPandas(find, "key string, block long, first array<long>, last array<long>, last_block long, step_rows array<long>")
+    return in_groups(seen, ["key", "block"], ["place"], find, "key string, block long, first array<long>, last array<long>, last_block long, step_rows array<long>")
 
 
 def resume_after_matches(candidates: DataFrame) -> DataFrame:
     """The candidates that remain when scanning resumes after the last row of each match."""
     schema = "key string, block long, entry array<long>, exit array<long>, exit_block long, first array<long>, last array<long>, step_rows array<long>"
 
-    def follow(group: pd.DataFrame) -> pd.DataFrame:
-        matches = sorted((tuple(r.first), tuple(r.last), r.last_block, r.step_rows) for r in group[group["step_rows"].notna()].itertuples())
-        entries = {()} | {tuple(p) for p in group[group["step_rows"].isna()]["first"]}
-        key, block, out = group["key"].iloc[0], group["block"].iloc[0], []
+    def follow(name: tuple, group: list) -> Iterator[tuple]:
+        matches = [row for row in group if row[3] is not None]
+        entries = {()} | {row[0] for row in group if row[3] is None}
         firsts = [m[0] for m in matches]
         for entry in entries:
             at, leaves = entry, (None, None)
             while leaves[0] is None and (i := bisect_right(firsts, at)) < len(matches):
-                at = matches[i][1]
-                out.append((key, block, entry, None, None, *matches[i][:2], matches[i][3]))
-                if matches[i][2] > block:
-                    leaves = at, matches[i][2]
-            out.append((key, block, entry, *leaves, None, None, None))
-        return pd.DataFrame(out, columns=["key", "block", "entry", "exit", "exit_block", "first", "last", "step_rows"]).astype({"exit_block": "Int64"})
-
-    def walk(group: pd.DataFrame) -> pd.DataFrame:
-        ways = {(r.block, tuple(r.entry)): (r.exit, r.exit_block) for r in group.itertuples()}
-        blocks, passed = sorted({b for b, _ in ways}), []
+                first, at, last_block, step_rows = matches[i]
+                yield *name, entry, None, None, first, at, step_rows
+                if last_block > name[1]:
+                    leaves = at, int(last_block)
+            yield *name, entry, *leaves, None, None, None
+
+    def walk(name: tuple, group: list) -> Iterator[tuple]:
+        ways = {(block, entry): (place, after) for block, entry, place, after in group}
+        blocks = sorted({b for b, _ in ways})
         here = blocks[0], ()
         while here:
-            passed.append(here)
+            yield *name, *here
             place, block = ways[here]
             after = bisect_right(blocks, here[0])
-            here = (int(block), tuple(place)) if place is not None else (blocks[after], ()) if after < len(blocks) else None
-        return pd.DataFrame({"key": group["key"].iloc[0], "block": [b for b, _ in passed], "entry": [e for _, e in passed]})
+            here = (int(block), place) if place is not None else (blocks[after], ()) if after < len(blocks) else None
 
     ends = candidates.where("last_block > block").select("key", F.col("last_block").alias("block"), F.col("last").alias("first")).distinct()
-    followed = candidates.unionByName(ends, allowMissingColumns=True).groupBy("key", "block").applyInPandas(follow, schema)
-    passed = followed.where("first is null").select("key", "block", "entry", "exit", "exit_block").groupBy("key").applyInPandas(walk, "key string, block long, entry array<long>")
-    return followed.where("first is not null").join(passed, ["key", "block", "entry"], "left_semi").select("key", "first", "last", "step_rows")
+    found = candidates.unionByName(ends, allowMissingColumns=True)
+    followed = in_groups(found, ["key", "block"], ["first"], follow, schema)
+    passed = in_groups(followed.where("first is null").select("key", "block", "entry", "exit", "exit_block"), ["key"], [], walk, "key string, block long, entry array<long>")
+    return followed.where("first is not null").join(passed.hint("merge"), ["key", "block", "entry"], "left_semi").select("key", "first", "last", "step_rows")
 
 
 def match_rows(rows: DataFrame, patterns: list[Pattern], keys: list[str], time: str, order: list[str], block_ms: int = DAY_MS) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 import pytest
 from compare import assert_same_rows
 
-from millstream.operators.row_patterns import Pattern, Step, match_rows
+from millstream.operators.row_patterns import Pattern, Step, in_groups, match_rows
 from millstream.plans import alarms
 
 HOUR = 3_600_000
@@ -72,3 +72,15 @@ def test_collection_pattern_equals_collection_times(spark, data_root):
     got = alarms.row_pattern_job(spark, d, alarms.ALARM_PATTERNS[2:])
     exp = alarms.collection_times_job(spark, d).select("ip", "machine_id", "alarm_time", "restart_time", "restart_msg_id")
     assert_same_rows([tuple(r) for r in got.select("ip", "machine_id", "start_time", "end_time", "last_msg_id").collect()], [tuple(r) for r in exp.collect()])
+
+
+def test_many_small_groups_share_a_table(spark):
+    """A group costs its rows, not a table of its own."""
+    rows = spark.range(3000).selectExpr("id % 1000 as key", "id as i", "array(id) as place").coalesce(1)
+
+    def work(name, group):
+        yield *name, [place[0] for _, place in group]
+
+    made = in_groups(rows, ["key"], ["i"], work, "key long, places array<long>")
+    assert {r.key: r.places for r in made.collect()} == {k: [k, k + 1000, k + 2000] for k in range(1000)}
+    assert "FlatMapGroupsInPandas" not in made._jdf.queryExecution().toString()
