@@ -39,3 +39,9 @@ def test_steps_of_a_chain(spark, plan):
     text = plan(chain)
     assert "SortMergeJoin" in text and "Broadcast" not in text
     assert sorted(r.node for r in chain.collect()) == [0, 1, 2, 3]
+
+
+def test_alarms_of_a_cycle(rows, plan):
+    kinds = [F.col("i") % 6 == kind for kind in (0, 2, 4)]
+    text = plan(alarm_cycles(rows, ["k"], ["t", "i"], "t", *kinds, within_ms=10**9, id_col="i"))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
