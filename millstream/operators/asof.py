@@ -136,8 +136,9 @@ def asof_window_counts(
     s = scanned.select("_pid", "_as", "_alast", "_acnt")
     at_start = s.where(F.col("_as") == 0).select("_pid", F.col("_acnt").alias("_c0"))
     at_end = s.where(F.col("_as") == 2).select("_pid", F.col("_acnt").alias("_c1"), F.col("_alast").alias("_l1"))
-    j = at_end.join(at_start, "_pid")
-    out = pts.join(j, "_pid", "left")
+    # As many rows as there are points, so none of these sides is fit for a broadcast.
+    j = at_end.join(at_start.hint("merge"), "_pid")
+    out = pts.join(j.hint("merge"), "_pid", "left")
     in_range = F.col("_l1._et") >= st.cast("long")
     return out.select(
         *[F.col(c) for c in points.columns],

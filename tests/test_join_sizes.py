@@ -45,3 +45,8 @@ def test_alarms_of_a_cycle(rows, plan):
     kinds = [F.col("i") % 6 == kind for kind in (0, 2, 4)]
     text = plan(alarm_cycles(rows, ["k"], ["t", "i"], "t", *kinds, within_ms=10**9, id_col="i"))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_ends_of_intervals(rows, plan):
+    text = plan(asof_window_counts(rows, "i", rows, "k", F.col("i") - 5, F.col("i"), "i", "i", F.col("i")))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
