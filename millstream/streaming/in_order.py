@@ -9,7 +9,9 @@ and restarts give the same results, as long as no row is later than `lateness`.
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Callable
+from io import BytesIO
 from typing import Any
 
 import pandas as pd
@@ -24,6 +26,7 @@ from millstream.streaming.jobs import HISTORY, start_decode
 from millstream.streaming.replay import replay
 
 SLOT_MS = 6 * 3_600_000
+AT_ONCE = 20_000
 LATENESS = "3 days"
 MACHINE = ["ip", "machine_id"]
 MACHINE_ORDER = ["event_time", "arrival_ts", "msg_id"]
@@ -31,31 +34,55 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 class InOrder(StatefulProcessor):
-    """Calls advance(carried, rows) with each slot's rows in order; it returns what to carry on, and the results."""
+    """Calls advance(carried, rows) with each machine's rows in order; it returns what to carry on, and the results.
 
-    def __init__(self, order: list[str], advance: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame]]):
-        self.order, self.advance = order, advance
+    Most slots hold a few rows.  So a machine has one timer at a time, and all
+    slots that the watermark has passed by then are worked through together,
+    about `AT_ONCE` rows in a call.
+    """
+
+    def __init__(self, columns: list[str], order: list[str], advance: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame]]):
+        self.columns, self.order, self.advance = columns, order, advance
 
     def init(self, handle):
         self.handle = handle
         self.waiting = handle.getMapState("waiting", "slot long", "rows binary")
         self.carried = handle.getValueState("carried", "value binary")
 
+    def wake_after(self, slot: int):
+        self.handle.registerTimer((slot + 1) * SLOT_MS)
+
     def handleInputRows(self, key, rows, timerValues):
-        for slot, part in pd.concat(list(rows)).groupby("slot"):
-            name = (int(slot),)
-            earlier = pickle.loads(self.waiting.getValue(name)[0]) if self.waiting.containsKey(name) else []
-            self.waiting.updateValue(name, (pickle.dumps([*earlier, part]),))
-            self.handle.registerTimer((int(slot) + 1) * SLOT_MS)
+        slots = defaultdict(list)
+        for part in rows:
+            for slot, *row in zip(part["slot"].tolist(), *(part[c].tolist() for c in self.columns), strict=True):
+                slots[int(slot)].append(row)
+        for slot, new in slots.items():
+            earlier = self.waiting.getValue((slot,))[0] if self.waiting.containsKey((slot,)) else b""
+            self.waiting.updateValue((slot,), (earlier + pickle.dumps(new),))
+        self.wake_after(min(slots))
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
-        name = (expiredTimerInfo.getExpiryTimeInMs() // SLOT_MS - 1,)
-        rows = pd.concat(pickle.loads(self.waiting.getValue(name)[0])).sort_values(self.order, ignore_index=True)
-        self.waiting.removeKey(name)
-        carried, found = self.advance(pickle.loads(self.carried.get()[0]) if self.carried.exists() else None, rows)
+        passed = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs()) // SLOT_MS
+        slots = sorted(slot for (slot,) in self.waiting.keys())
+        due, rows = [s for s in slots if s < passed], []
+        if not due:
+            return
+        carried = pickle.loads(self.carried.get()[0]) if self.carried.exists() else None
+        for slot in due:
+            held = BytesIO(self.waiting.getValue((slot,))[0])
+            while held.tell() < len(held.getbuffer()):
+                rows += [(slot, *row) for row in pickle.load(held)]
+            self.waiting.removeKey((slot,))
+            if len(rows) >= AT_ONCE or slot == due[-1]:
+                block = pd.DataFrame(rows, columns=["slot", *self.columns]).sort_values(self.order, ignore_index=True)
+                carried, found = self.advance(carried, block)
+                rows = []
+                yield found
         self.carried.update((pickle.dumps(carried),))
-        yield found
+        if len(due) < len(slots):
+            self.wake_after(slots[len(due)])
 
     def close(self):
         pass
@@ -64,14 +91,15 @@ class InOrder(StatefulProcessor):
 def in_event_order(rows: DataFrame, keys: list[str], order: list[str], advance, schema: str, lateness: str = LATENESS) -> DataFrame:
     """Results of `advance` over the rows of each key in `order`, which has the column event_time.
 
-    `advance` sees event_time in microseconds.  A machine whose clock is more
+    `advance` sees event_time and arrival_ts in microseconds.  A machine whose clock is more
     than a day ahead can't push the watermark on further than that day.  Needs
     the RocksDB state store (see `start_table`).  All rows of a key pass
-    through one task, but only a slot at a time.
+    through one task, but only a slot, or a few small ones, at a time.
     """
     clock = F.greatest(F.least("event_time", F.col("arrival_ts") + F.expr("INTERVAL 1 DAY")), F.lit("1970-01-01").cast("timestamp"))
-    slotted = rows.withColumn("clock", clock).withColumn("slot", F.floor(F.unix_millis("clock") / SLOT_MS)).withColumn("event_time", F.unix_micros("event_time"))
-    return slotted.withWatermark("clock", lateness).groupBy(*keys).transformWithStateInPandas(InOrder(order, advance), schema, "Append", "EventTime")
+    slotted = rows.withColumn("clock", clock).withColumn("slot", F.floor(F.unix_millis("clock") / SLOT_MS))
+    slotted = slotted.withColumns({c: F.unix_micros(c) for c in ("event_time", "arrival_ts")})
+    return slotted.withWatermark("clock", lateness).groupBy(*keys).transformWithStateInPandas(InOrder(rows.columns, order, advance), schema, "Append", "EventTime")
 
 
 def start_table(results: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False):

@@ -57,7 +57,7 @@ def output_changes(reports: DataFrame) -> DataFrame:
 
     def advance(carried, block):
         (seq, total), out = carried or (0, None), []
-        block = block.drop_duplicates("report_no")  # copies of a report are equal, so they wait together
+        block = block.drop_duplicates(["slot", "report_no"])  # copies of a report are equal, so they wait together
         for report, count in zip(block["report_no"], block["cnt"], strict=True):
             if seq:
                 out.append((seq + 1, "-", report, total))

@@ -4,6 +4,7 @@ import json
 
 import pandas as pd
 from compare import assert_same_rows
+from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, TimerValues
 
 from millstream.plans import alarms, telemetry
 from millstream.streaming import in_order
@@ -31,3 +32,40 @@ def test_match_documents(spark, data_root):
             row = rows[msg_id].asDict()
             assert shown.pop("id") == row["machine_id"] and shown.pop("time") == round(pd.Timestamp(row["event_time"], tz="UTC").timestamp() * 1000)
             assert len(shown) == 12 and all(row[k] == v for k, v in shown.items())
+
+
+class Kept(dict):
+    """Keyed state held in memory."""
+
+    getValue, updateValue, containsKey, removeKey = dict.get, dict.__setitem__, dict.__contains__, dict.pop
+    exists, get, update = (lambda self: "value" in self), (lambda self: self["value"]), (lambda self, value: self.__setitem__("value", value))
+
+
+class Handle:
+    def __init__(self):
+        self.timers = []
+
+    def getMapState(self, *schema):
+        return Kept()
+
+    getValueState, registerTimer = getMapState, lambda self, at: self.timers.append(at)
+
+
+def test_slots_passed_by_then_are_one_call():
+    hour, calls = 3_600_000, []
+
+    def advance(carried, block):
+        calls.append(block["at"].tolist())
+        return (carried or 0) + len(block), block
+
+    job = in_order.InOrder(["at"], ["at"], advance)
+    handle = Handle()
+    job.init(handle)
+    rows = pd.DataFrame({"at": [20, 7, 1, 2, 31]})
+    job.handleInputRows(None, iter([rows.assign(slot=rows["at"] // 6)]), None)
+    assert handle.timers == [6 * hour]
+    due = lambda at, now: list(job.handleExpiredTimer(None, TimerValues(0, now * hour), ExpiredTimerInfo(at)))
+    due(handle.timers[0], 25)
+    assert calls == [[1, 2, 7, 20]] and handle.timers[1:] == [36 * hour]
+    due(handle.timers[1], 40)
+    assert calls[1:] == [[31]] and due(42 * hour, 50) == []
