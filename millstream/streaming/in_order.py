@@ -9,9 +9,9 @@ and restarts give the same results, as long as no row is later than `lateness`.
 from __future__ import annotations
 
 import pickle
-from collections import defaultdict
 from collections.abc import Callable
 from io import BytesIO
+from operator import itemgetter
 from typing import Any
 
 import pandas as pd
@@ -36,9 +36,11 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 class InOrder(StatefulProcessor):
     """Calls advance(carried, rows) with each machine's rows in order; it returns what to carry on, and the results.
 
-    Most slots hold a few rows.  So a machine has one timer at a time, and all
-    slots that the watermark has passed by then are worked through together,
-    about `AT_ONCE` rows in a call.
+    Most machines send a few rows in a slot, and every access to the state
+    takes far longer than a row.  So rows wait in lots of whole slots, mostly
+    one lot for a machine and batch, and a machine has one timer at a time.
+    All slots that the watermark has passed by then are worked through
+    together, about `AT_ONCE` rows in a call.
     """
 
     def __init__(self, columns: list[str], order: list[str], advance: Callable[[Any, pd.DataFrame], tuple[Any, pd.DataFrame]]):
@@ -52,37 +54,45 @@ class InOrder(StatefulProcessor):
     def wake_after(self, slot: int):
         self.handle.registerTimer((slot + 1) * SLOT_MS)
 
+    def wait(self, rows: list[tuple]):
+        """Keep rows, which begin with their slot, in lots of about `AT_ONCE`; a lot goes by its first slot."""
+        rows.sort(key=itemgetter(0))
+        start = 0
+        for end in range(1, len(rows) + 1):
+            if end == len(rows) or (end - start >= AT_ONCE and rows[end][0] > rows[end - 1][0]):
+                lot = (rows[start][0],)
+                earlier = self.waiting.getValue(lot)[0] if self.waiting.containsKey(lot) else b""
+                self.waiting.updateValue(lot, (earlier + pickle.dumps(rows[start:end]),))
+                start = end
+
     def handleInputRows(self, key, rows, timerValues):
-        slots = defaultdict(list)
-        for part in rows:
-            for slot, *row in zip(part["slot"].tolist(), *(part[c].tolist() for c in self.columns), strict=True):
-                slots[int(slot)].append(row)
-        for slot, new in slots.items():
-            earlier = self.waiting.getValue((slot,))[0] if self.waiting.containsKey((slot,)) else b""
-            self.waiting.updateValue((slot,), (earlier + pickle.dumps(new),))
-        self.wake_after(min(slots))
+        new = [row for part in rows for row in zip(part["slot"].tolist(), *(part[c].tolist() for c in self.columns), strict=True)]
+        self.wait(new)
+        self.wake_after(new[0][0])
         return iter([])
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         passed = max(timerValues.getCurrentWatermarkInMs(), expiredTimerInfo.getExpiryTimeInMs()) // SLOT_MS
-        slots = sorted(slot for (slot,) in self.waiting.keys())
-        due, rows = [s for s in slots if s < passed], []
+        lots = sorted(slot for (slot,) in self.waiting.keys())
+        due, rows = [s for s in lots if s < passed], []
         if not due:
             return
         carried = pickle.loads(self.carried.get()[0]) if self.carried.exists() else None
-        for slot in due:
-            held = BytesIO(self.waiting.getValue((slot,))[0])
+        for lot, following in zip(due, [*due[1:], passed], strict=True):
+            held = BytesIO(self.waiting.getValue((lot,))[0])
             while held.tell() < len(held.getbuffer()):
-                rows += [(slot, *row) for row in pickle.load(held)]
-            self.waiting.removeKey((slot,))
-            if len(rows) >= AT_ONCE or slot == due[-1]:
-                block = pd.DataFrame(rows, columns=["slot", *self.columns]).sort_values(self.order, ignore_index=True)
+                rows += pickle.load(held)
+            self.waiting.removeKey((lot,))
+            if len(rows) >= AT_ONCE or following == passed:
+                # Later lots hold no row from before their first slot.
+                ready, rows = [r for r in rows if r[0] < following], [r for r in rows if r[0] >= following]
+                block = pd.DataFrame(ready, columns=["slot", *self.columns]).sort_values(self.order, ignore_index=True)
                 carried, found = self.advance(carried, block)
-                rows = []
                 yield found
         self.carried.update((pickle.dumps(carried),))
-        if len(due) < len(slots):
-            self.wake_after(slots[len(due)])
+        self.wait(rows)
+        if left := lots[len(due):] + [r[0] for r in rows[:1]]:
+            self.wake_after(min(left))
 
     def close(self):
         pass

@@ -69,3 +69,22 @@ def test_slots_passed_by_then_are_one_call():
     assert calls == [[1, 2, 7, 20]] and handle.timers[1:] == [36 * hour]
     due(handle.timers[1], 40)
     assert calls[1:] == [[31]] and due(42 * hour, 50) == []
+
+
+def test_many_slots_wait_in_one_lot(monkeypatch):
+    def run(batches, now):
+        calls = []
+        job = in_order.InOrder(["at"], ["at"], lambda carried, block: (0, calls.append(block["at"].tolist()) or block))
+        job.init(Handle())
+        for at in batches:
+            rows = pd.DataFrame({"at": at})
+            job.handleInputRows(None, iter([rows.assign(slot=rows["at"] // 6)]), None)
+        lots = len(job.waiting)
+        list(job.handleExpiredTimer(None, TimerValues(0, now * 3_600_000), ExpiredTimerInfo(0)))
+        return lots, calls, job.waiting
+
+    lots, calls, _ = run([range(300)], 300)
+    assert lots == 1 and calls == [[*range(300)]]
+    monkeypatch.setattr(in_order, "AT_ONCE", 10)
+    lots, calls, waiting = run([range(0, 100, 2), range(99, 0, -2)], 60)
+    assert lots > 2 and len(calls) > 2 and sum(calls, []) == [*range(60)] and waiting
