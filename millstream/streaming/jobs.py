@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
@@ -35,10 +35,7 @@ def start_decode(bus: DataFrame, decoded_dir: str, rejects_dir: str, checkpoint:
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        merge_history_batch(batch, decoded_dir, batch_id)
-        append_batch(T.rejects(batch), rejects_dir, batch_id)
-        batch.unpersist()
+        merge_history_batch(batch, decoded_dir, batch_id, rejects_dir)
 
     w = bus.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     if available_now:
@@ -162,8 +159,8 @@ HISTORY = (
 )
 
 
-def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append to the telemetry history what one batch of raw bus messages adds to it.
+def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int, rejects_dir: str | None = None) -> None:
+    """Append to the telemetry history what one batch of raw bus messages adds to it, and its rejects to `rejects_dir`.
 
     Nothing that was written is written again.  Copies of a message share their
     text and so their event time and day: only two hashes of the texts already
@@ -172,20 +169,24 @@ def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int) ->
     appended as its correction.  A batch that is retried, after a crash at any
     point, replaces its own rows alone.
     """
-    from millstream.session import cut_lineage
-
     spark = bus_batch.sparkSession
-    valid = T.valid_messages(T.drop_replays(bus_batch.where(F.col("value").isNotNull())))
-    text = ["text_hash", "text_mark"]
-    incoming = cut_lineage(
-        valid.select(*T.DECODED_COLUMNS, F.xxhash64("value").alias(text[0]), F.xxhash64("value", F.lit(1)).alias(text[1]), F.to_date("event_time").alias("day"))
-    )
-    days = [r[0] for r in incoming.select("day").distinct().collect()]
+    text, arrival = ["text_hash", "text_mark"], ["arrival_ts", "msg_id"]
+    # Each text is parsed once.  From then on its hashes stand for it, and the
+    # decoded rows are dealt out once, for the copies in the batch and the kept ones alike.
+    parsed = T.parse_messages(bus_batch).withColumns({text[0]: F.xxhash64("value"), text[1]: F.xxhash64("value", F.lit(1)), "day": F.to_date("event_time")})
+    parsed = parsed.withColumn("value", F.when(F.col("reason").isNotNull(), F.col("value"))).persist()
+    valid = parsed.where(F.col("reason").isNull())
+    days = [r[0] for r in valid.select("day").distinct().collect()]
+    copies = Window.partitionBy(*text).orderBy(*arrival)
+    incoming = valid.select(*T.DECODED_COLUMNS, *text, "day").withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
     kept = read_parts(spark, table_dir, HISTORY).where(F.col("day").isin(days) & (F.col("batch") != batch_id))
-    first = kept.groupBy(*text).agg(F.min(F.struct("arrival_ts", "msg_id")).alias("_first"))
-    added = incoming.join(first, text, "left").withColumn("corrects", F.col("_first").isNotNull())
-    added = added.where(~F.col("corrects") | (F.struct("arrival_ts", "msg_id") < F.col("_first"))).drop("_first")
+    first = kept.groupBy(*text).agg(F.min(F.struct(*arrival)).alias("_first"))
+    added = incoming.join(first.hint("merge"), text, "left").withColumn("corrects", F.col("_first").isNotNull())
+    added = added.where(~F.col("corrects") | (F.struct(*arrival) < F.col("_first"))).drop("_first")
     write_part(added, table_dir, batch_id, ("day",))
+    if rejects_dir:
+        append_batch(parsed.where(F.col("reason").isNotNull()).select(*T.REJECT_COLUMNS), rejects_dir, batch_id)
+    parsed.unpersist()
 
 
 def read_decoded(spark: SparkSession, table_dir: str) -> DataFrame:

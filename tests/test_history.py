@@ -52,3 +52,17 @@ def test_differences_are_found(spark):
     rows = lambda *r: spark.createDataFrame(r, "k int, v array<int>")
     found = jobs.row_differences(rows((1, [1]), (2, None), (3, [3]), (5, [5]), (5, [5])), rows((1, [1]), (2, []), (4, [4]), (5, [5])), "k")
     assert sorted(r.k for r in found.collect()) == [2, 3, 4, 5]
+
+
+def test_each_message_is_parsed_once(spark, scratch, monkeypatch):
+    times = []
+    parse = jobs.T.parse_messages
+    monkeypatch.setattr(jobs.T, "parse_messages", lambda bus: times.append(1) or parse(bus))
+    text = '{"ip": "m", "time": "2026-03-02 00:00:00.000"}'
+    bus = spark.createDataFrame([(1, 0, 0, 5, text), (2, 0, 1, 4, text), (3, 0, 2, 6, "cut off {"), (4, 0, 3, 7, None)], "msg_id long, bus_partition int, bus_offset long, at long, value string")
+    bus.selectExpr("* except (at)", "timestamp_seconds(at) as arrival_ts").write.parquet(f"{scratch}/bus")
+    stream = spark.readStream.schema(spark.read.parquet(f"{scratch}/bus").schema).parquet(f"{scratch}/bus")
+    jobs.start_decode(stream, f"{scratch}/decoded", f"{scratch}/rejects", f"{scratch}/checkpoint", True).awaitTermination()
+    assert len(times) == 1
+    assert [r.msg_id for r in jobs.read_decoded(spark, f"{scratch}/decoded").collect()] == [2]
+    assert sorted((r.msg_id, r.value) for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [(3, "cut off {"), (4, None)]
