@@ -30,7 +30,11 @@ AT_ONCE = 20_000
 LATENESS = "3 days"
 MACHINE = ["ip", "machine_id"]
 MACHINE_ORDER = ["event_time", "arrival_ts", "msg_id"]
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; both sides of a join share one store for each partition instead of having two each.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
 
 
 class InOrder(StatefulProcessor):
@@ -114,14 +118,16 @@ def in_event_order(rows: DataFrame, keys: list[str], order: list[str], advance,
 
 def start_table(results: DataFrame, table_dir: str, checkpoint: str, available_now: bool = False):
     """Append a stateful stream's results to a table, each exactly once."""
-    conf, name = results.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
-    before = conf.get(name)
-    conf.set(name, ROCKSDB)
+    conf = results.sparkSession.conf
+    before = {name: conf.get(name) for name in STATE_CONF}
+    for name, value in STATE_CONF.items():
+        conf.set(name, value)
     writer = results.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint)
     try:
         return (writer.trigger(availableNow=True) if available_now else writer).start()
     finally:
-        conf.set(name, before)
+        for name, value in before.items():
+            conf.set(name, value)
 
 
 def classify_stream(decoded: DataFrame, lateness: str = LATENESS) -> DataFrame:

@@ -1,9 +1,11 @@
 """Streams of reports, scraps and scans give the rows of the batch jobs, the last windows included."""
 
+from pathlib import Path
+
 from compare import assert_same_rows
 
 from millstream.plans import reports as batch
-from millstream.streaming import reports
+from millstream.streaming import in_order, reports
 
 
 def same(got, exp, columns=None):
@@ -32,3 +34,14 @@ def test_windows_over_two_streams(spark, data_root):
 def test_changelog(spark, data_root):
     d = f"{data_root}/odd"
     same(reports.output_changelog_stream(spark, d), batch.output_changelog(spark, d))
+
+
+def test_sides_of_a_join_share_their_state(spark, scratch):
+    rows = spark.createDataFrame([(1, "m", 86_400_000, 2, "B1", "in")], "id long, ip string, ms long, cnt int, badge string, action string")
+    rows.write.parquet(f"{scratch}/rows")
+    stream = spark.readStream.schema(rows.schema).parquet(f"{scratch}/rows")
+    pairs = reports.report_scan_pairs(stream.selectExpr("id as report_no", "ip", "ms as log_time", "cnt"), stream.selectExpr("id as scan_id", "ip", "ms as scan_time", "badge", "action"))
+    in_order.start_table(pairs, f"{scratch}/out", f"{scratch}/checkpoint", True).awaitTermination()
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
+    stores = [{p.name for p in partition.iterdir() if p.is_dir()} for partition in Path(scratch, "checkpoint/state").glob("*/0")]
+    assert len(stores) == 2 and not any("left-keyToNumValues" in names for names in stores)
