@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millstream.operators.sequence import ordered_scan
+from millstream.session import cut_lineage
 from millstream.sources import telemetry as T
 from millstream.sources.tables import read_table
 from millstream.streaming.io import append_batch, finished, scratch_folder, subfolders, table_stream
@@ -203,10 +204,18 @@ def read_history(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def row_differences(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
-    """(key, left, right): rows that differ, or stand on one side only (the other is null), or twice on one."""
-    side = lambda df, name: df.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*left.columns))).alias(name))
+    """(key, left, right): rows that differ, or stand on one side only (the other is null), or twice on one.
+
+    Hashes of the rows, 128 bits each, are compared first; whole rows are
+    gathered for the keys that differ alone.
+    """
+    text = F.to_json(F.struct(*left.columns), {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"})
+    hashed = lambda df, times: df.select(key, text.alias("text")).select(key, F.xxhash64("text").alias("a"), F.xxhash64("text", F.lit(1)).alias("b"), F.lit(times).alias("times"))
+    counts = hashed(left, 1).unionByName(hashed(right, -1)).groupBy(key, "a", "b").agg(F.sum("times").alias("times"))
+    keys = cut_lineage(counts.where("times <> 0").select(key).distinct())
+    side = lambda df, name: df.join(keys, key, "left_semi").groupBy(key).agg(F.sort_array(F.collect_list(F.struct(*left.columns))).alias(name))
     both = side(left, "left").join(side(right, "right"), key, "full")
-    return both.where(~F.col("left").eqNullSafe(F.col("right")))
+    return both.where(F.lit(False)) if keys.isEmpty() else both
 
 
 def telemetry_stream_equivalence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,8 +287,6 @@ def start_pattern_stream(
     """
     import os
 
-    from millstream.session import cut_lineage
-
     history = os.path.join(work_dir, "history")
     out = os.path.join(work_dir, "matches")
     resume = os.path.join(work_dir, "resume")

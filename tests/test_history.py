@@ -66,3 +66,14 @@ def test_each_message_is_parsed_once(spark, scratch, monkeypatch):
     assert len(times) == 1
     assert [r.msg_id for r in jobs.read_decoded(spark, f"{scratch}/decoded").collect()] == [2]
     assert sorted((r.msg_id, r.value) for r in spark.read.parquet(f"{scratch}/rejects").collect()) == [(3, "cut off {"), (4, None)]
+
+
+def test_equal_rows_are_compared_by_hash(spark, capsys):
+    rows = spark.createDataFrame([(1, [None, 1], "a"), (2, [2], None), (3, [3], "c"), (3, [3], "c"), (4, [4], "d")], "k long, v array<int>, s string")
+    other = spark.createDataFrame([(1, [1], "a"), (2, [2], None), (3, [3], "c"), (5, [5], "e")], rows.schema)
+    found = {r.k: (r.left and len(r.left), r.right and len(r.right)) for r in jobs.row_differences(rows, other, "k").collect()}
+    assert found == {1: (1, 1), 3: (2, 1), 4: (1, None), 5: (None, 1)}
+    capsys.readouterr()
+    same = jobs.row_differences(rows, rows, "k")
+    same.explain()
+    assert same.count() == 0 and "Exchange" not in capsys.readouterr().out
