@@ -29,6 +29,7 @@ MAX_LABELLED = 200_000
 DISCOUNT = 4  # what a few texts share by chance or by copying is no evidence
 FOLDS = 4
 PARTS = 128
+HELD = 2_000_000  # counts that a task adds up before it sends them
 ALONE, NEXT = 1, 2  # stand in place of a preceding word
 
 
@@ -102,16 +103,28 @@ def totals(keys: list[np.ndarray], *values: np.ndarray) -> tuple[list[np.ndarray
     return [k[order][starts] for k in keys], [np.add.reduceat(v[order], starts, dtype=np.int64) for v in values]
 
 
-def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
-    """Packed (before, word, counts): in how many labelled texts each frequent pair stands, by fold and class.
+def add_up(counts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Several (keys..., n) -> one, each combination of keys once."""
+    *keys, n = (np.concatenate(x) for x in zip(*counts, strict=True))
+    keys, (n,) = totals(keys, n)
+    return (*keys, n)
 
-    With ALONE before it, a word is counted by itself, and the number of
-    different words before it in each model follows; with NEXT, the words after
-    it are counted.  `sums` has what a part of the words adds up to in each model.
-    Only labelled texts are counted, so their number bounds a group's size.
+
+def pairs_by_part(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
+    """Packed (before, word, class, n) for each part of the words: in how many labelled texts of a task each pair stands.
+
+    A task adds up the counts of its texts and sends each pair once, or again
+    only after HELD others.
     """
 
+    def by_part(g, before, word, n):
+        part_of = (word % np.uint64(PARTS)).astype(int)
+        for k in np.unique(part_of):
+            here = part_of == k
+            yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([pack(x[here])]) for x in (before, word, g, n.astype(np.uint32)))], names=["part", "before", "word", "class", "n"])
+
     def count(batches):
+        held = []
         for part, texts in text_slices(batches):
             label = _labels(part.column(0), known.value)
             group = (2 * _folds(part.column(0)) + label)[label >= 0]
@@ -123,11 +136,26 @@ def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame
             (own, single), _ = totals([doc, word])
             fixed = lambda like, value: np.full(len(like), value, np.uint64)
             before, word = np.concatenate([before, fixed(single, ALONE), fixed(before, NEXT)]), np.concatenate([word, single, before])
-            (g, before, word), (n,) = totals([group[np.concatenate([doc, own, doc])], before, word], np.ones(len(word), int))
-            part_of = (word % np.uint64(PARTS)).astype(int)
-            for k in np.unique(part_of):
-                here = part_of == k
-                yield pa.RecordBatch.from_arrays([pa.array([k], pa.int32()), *(pa.array([pack(x[here])]) for x in (before, word, g.astype(np.uint8), n.astype(np.uint32)))], names=["part", "before", "word", "class", "n"])
+            found, (n,) = totals([group[np.concatenate([doc, own, doc])].astype(np.uint8), before, word], np.ones(len(word), int))
+            held.append((*found, n))
+            if sum(len(x[-1]) for x in held) > HELD:
+                held = [add_up(held)]
+                if len(held[0][-1]) > HELD // 2:
+                    yield from by_part(*held.pop())
+        if held:
+            yield from by_part(*add_up(held))
+
+    return docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, "part int, before binary, word binary, class binary, n binary")
+
+
+def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame:
+    """Packed (before, word, counts): in how many labelled texts each frequent pair stands, by fold and class.
+
+    With ALONE before it, a word is counted by itself, and the number of
+    different words before it in each model follows; with NEXT, the words after
+    it are counted.  `sums` has what a part of the words adds up to in each model.
+    Only labelled texts are counted, so their number bounds a group's size.
+    """
 
     def merge(rows: pa.Table) -> pa.Table:
         before, word, g, n = (np.frombuffer(b"".join(rows.column(c).to_pylist()), t) for c, t in (("before", np.uint64), ("word", np.uint64), ("class", np.uint8), ("n", np.uint32)))
@@ -146,8 +174,7 @@ def count_pairs(docs: DataFrame, known, id_col: str, text_col: str) -> DataFrame
         packed = (before[kept], word[kept], counts[kept].astype(np.int32), sums)
         return pa.table([pa.array([pack(x)]) for x in packed], names=["before", "word", "counts", "sums"])
 
-    rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(count, "part int, before binary, word binary, class binary, n binary")
-    return rows.groupBy("part").applyInArrow(merge, "before binary, word binary, counts binary, sums binary")
+    return pairs_by_part(docs, known, id_col, text_col).groupBy("part").applyInArrow(merge, "before binary, word binary, counts binary, sums binary")
 
 
 def by_model(n: np.ndarray) -> np.ndarray:
@@ -246,6 +273,7 @@ def fit_weights(docs: DataFrame, models: dict[int, Toxicity], known, id_col: str
                 yield pa.RecordBatch.from_arrays([pa.array(x[:, 0]), pa.array(x[:, 1]), pa.array(label[own], pa.int32())], names=["worst", "mean", "label"])
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(measure, "worst double, mean double, label int").toPandas()
+    shared.destroy()  # each executor has a copy of these models on its disk
     x, y = np.column_stack([rows["worst"], rows["mean"], np.ones(len(rows))]), rows["label"].to_numpy(float)
     weights, ridge = np.zeros(3), np.diag([0.1, 0.1, 1e-6])
     for _ in range(30):

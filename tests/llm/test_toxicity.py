@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from millstream.llm.text import LETTERS, split_words
+from millstream.llm import toxicity
+from millstream.llm.text import LETTERS, split_words, text_slices
 from millstream.llm.toxicity import DISCOUNT, document_toxicity, learn_toxicity, score_toxicity, word_ratios
 
 
@@ -66,3 +68,24 @@ def test_probabilities_equal_plain_loops(spark):
         words = split_words(pa.array([f"{before} {w}" for w in vocabulary]), LETTERS)
         found = word_ratios(words, model)[words.bounds[1:] - 1]
         assert np.allclose(found, np.log(p[1]) - np.log(p[0]))
+
+
+def test_a_task_sends_each_pair_once(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "text_slices", partial(text_slices, size=50))  # a few texts each
+    docs = spark.createDataFrame([(i, f"one two three word{'abcdefghij'[i % 10]} {'x' * (i + 1)}") for i in range(100)], "doc_id long, text string").coalesce(1)
+    known = spark.sparkContext.broadcast((np.arange(100), np.arange(100) % 2))
+
+    def sent():
+        rows = toxicity.pairs_by_part(docs, known, "doc_id", "text").collect()
+        counts = Counter()
+        for r in rows:
+            keys = zip(*(np.frombuffer(x, t).tolist() for x, t in ((r.before, np.uint64), (r.word, np.uint64), (r["class"], np.uint8))), strict=True)
+            for key, n in zip(keys, np.frombuffer(r.n, np.uint32).tolist(), strict=True):
+                counts[key] += n
+        return counts, sum(len(r["class"]) for r in rows)
+
+    counts, n = sent()
+    assert n == len(counts)
+    monkeypatch.setattr(toxicity, "HELD", 60)
+    again, more = sent()
+    assert again == counts and more > n
