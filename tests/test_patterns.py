@@ -8,6 +8,7 @@ import sequential as Q
 from compare import assert_same_rows
 from pyspark.sql import types as T
 
+from millstream.operators import patterns
 from millstream.plans import alarms, ticks
 from millstream.plans.telemetry import decoded
 
@@ -72,6 +73,15 @@ def test_built_rows(spark, monkeypatch, name):
     assert_same_rows(run_pattern(spark, monkeypatch, rows, alarms.same_count_alarm_job), Q.same_count(rows))
 
 
+@pytest.mark.parametrize("job", [alarms.alarm_cycle_job])
+def test_only_the_first_scan_reads_all_rows(spark, monkeypatch, job):
+    sizes, scan = [], patterns.ordered_scan
+    monkeypatch.setattr(patterns, "ordered_scan", lambda df, **how: sizes.append(df.count()) or scan(df, **how))
+    rows = built_rows([C] * 40 + [A, B, C] + [C] * 40 + [X] * 40 + [A, X, C])
+    assert run_pattern(spark, monkeypatch, rows, job)
+    assert sizes[0] == len(rows) and max(sizes[1:]) < 10
+
+
 def test_within_limit_picks_later_alarm(spark, monkeypatch):
     # An alarm run spanning more than 12 hours: the match starts at the first alarm inside the limit.
     rows = built_rows([A, A, A, B, C], step=timedelta(hours=5))
