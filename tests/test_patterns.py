@@ -73,7 +73,7 @@ def test_built_rows(spark, monkeypatch, name):
     assert_same_rows(run_pattern(spark, monkeypatch, rows, alarms.same_count_alarm_job), Q.same_count(rows))
 
 
-@pytest.mark.parametrize("job", [alarms.alarm_cycle_job, alarms.alarm_without_reset])
+@pytest.mark.parametrize("job", [alarms.alarm_cycle_job, alarms.relaxed_alarm_job, alarms.collection_times_job, alarms.alarm_without_reset])
 def test_only_the_first_scan_reads_all_rows(spark, monkeypatch, job):
     sizes, scan = [], patterns.ordered_scan
     monkeypatch.setattr(patterns, "ordered_scan", lambda df, **how: sizes.append(df.count()) or scan(df, **how))
