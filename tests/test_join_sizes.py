@@ -7,6 +7,7 @@ from millstream import session
 from millstream.operators import sequence
 from millstream.operators.asof import asof_window_counts
 from millstream.operators.patterns import alarm_cycles, follow_chain
+from millstream.plans.alarms import machine_daily_summary
 
 
 @pytest.fixture
@@ -50,3 +51,15 @@ def test_alarms_of_a_cycle(rows, plan):
 def test_ends_of_intervals(rows, plan):
     text = plan(asof_window_counts(rows, "i", rows, "k", F.col("i") - 5, F.col("i"), "i", "i", F.col("i")))
     assert "SortMergeJoin" in text and "Broadcast" not in text
+
+
+def test_daily_summary_of_machines(spark, plan, scratch):
+    tables = {
+        "bus_messages": "0L as msg_id, 0 as bus_partition, 0L as bus_offset, timestamp'2026-03-02' as arrival_ts, '{}' as value",
+        "product_reports": "0L as report_no, 'a' as ip, 0L as log_time, 1 as cnt, timestamp'2026-03-02' as arrival_ts",
+        "scrap_reports": "0L as scrap_id, 'a' as ip, 0L as scrap_time, 1L as qty",
+    }
+    for name, row in tables.items():
+        spark.sql(f"select {row}").write.parquet(f"{scratch}/{name}.parquet")
+    text = plan(machine_daily_summary(spark, scratch))
+    assert "SortMergeJoin" in text and "Broadcast" not in text
