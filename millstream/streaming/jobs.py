@@ -191,11 +191,18 @@ def merge_history_batch(bus_batch: DataFrame, table_dir: str, batch_id: int, rej
 
 
 def read_decoded(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The merged history as decoded telemetry rows; of corrected ones, the copy that arrived first."""
+    """The merged history as decoded telemetry rows; of corrected ones, the copy that arrived first.
+
+    Copies of a message share their day, so only days with a correction are
+    searched for the copies that it replaces; all others are read as they are.
+    """
     rows = read_parts(spark, table_dir, HISTORY)
     text, arrival = ["text_hash", "text_mark"], F.struct("arrival_ts", "msg_id")
-    first = rows.where("corrects").groupBy(*text).agg(F.min(arrival).alias("_first"))
-    return rows.join(first, text, "left").where(F.col("_first").isNull() | (arrival == F.col("_first"))).select(*T.DECODED_COLUMNS)
+    corrections = rows.where("corrects")
+    on_days = F.col("day").isin([r[0] for r in corrections.select("day").distinct().collect()])
+    first = corrections.groupBy(*text).agg(F.min(arrival).alias("_first"))
+    corrected = rows.where(on_days).join(first, text, "left").where(F.col("_first").isNull() | (arrival == F.col("_first")))
+    return rows.where(~on_days).select(*T.DECODED_COLUMNS).unionByName(corrected.select(*T.DECODED_COLUMNS))
 
 
 def read_history(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -42,6 +42,23 @@ def test_copies_and_a_crash_between_folders(spark, scratch, monkeypatch):
     assert kept() == [2, 5, 6, 7]
 
 
+def test_only_days_with_corrections_are_searched(spark, scratch, capsys):
+    table = f"{scratch}/history"
+
+    def kept():
+        rows = jobs.read_decoded(spark, table)
+        capsys.readouterr()
+        rows.explain()
+        return sorted(r.msg_id for r in rows.collect()), "Join" in capsys.readouterr().out
+
+    jobs.merge_history_batch(messages(spark, (1, 10, 1, "a"), (2, 11, 2, "a"), (3, 12, 3, "a")), table, 0)
+    assert kept() == ([1, 2, 3], False)
+    # 4 and 5 arrived before their copy 1, on a day that has the message 3 too.
+    jobs.merge_history_batch(messages(spark, (4, 9, 1, "a")), table, 1)
+    jobs.merge_history_batch(messages(spark, (5, 8, 1, "a")), table, 2)
+    assert kept() == ([2, 3, 5], True)
+
+
 def test_streamed_decode_equals_batch(spark, data_root):
     d = f"{data_root}/odd"
     got, exp = jobs.telemetry_stream_equivalence(spark, d), T.decode(spark.read.parquet(f"{d}/bus_messages.parquet"))
