row_pattern_job: deal rows out once for all patterns, find matches once

Symptom: each pattern shuffled all telemetry rows of its own, twice over, and the search for matches ran twice.
Evidence: on 490,000 messages 226 MB were shuffled, 104 MB of them to drop replayed messages; 325 MB were read back.
Fix: all patterns share blocks of time and conditions, so one pass searches for all of them; it also notes where matches end in later blocks, which took a second run before.
Effect: at 1 GB of input CPU 1467 -> 806 s, shuffle 2.37 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 6753 -> 3641 s, shuffle 14.98 -> 11.31 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1144 -> 884 s, shuffle 2.37 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -5,8 +5,9 @@ the match that counts depends only on the rows after it: each step starts as
 early and takes as many rows as a complete match allows.  So rows are scanned
 backwards, and every row learns the match that it would begin.
 
-Keys are cut into blocks of time.  With a time limit, a block sees the next one
-too, which holds every match that it can begin.  Without one, a first pass
+Keys are cut into blocks of time, the same for all patterns, so that rows are
+dealt out once for all of them.  For patterns with a time limit, a block sees as
+much of the next one as its matches can reach.  For the others, a first pass
 turns each block into a map from what may follow it to what it offers the block
 before; the small maps of a key are composed, and a second pass knows what
 follows.  Which matches remain, as scanning resumes after each, is worked out
@@ -17,9 +18,8 @@ then followed from block to block.
 from __future__ import annotations
 
 import pickle
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
 from itertools import groupby, islice, product
 from operator import itemgetter
 from typing import NamedTuple
@@ -50,7 +50,8 @@ class Pattern(NamedTuple):
 def scan_back(flags: list, places: list, steps: list[Step], following: dict) -> tuple[list, dict]:
     """The match that begins at each row, and what the rows offer to those before them.
 
-    A match is (rows taken by each step, its last row's place).  `following`
+    A step's condition is its place in the flags of a row.  A match is
+    (rows taken by each step, its last row's place).  `following`
     holds what comes after the rows: under ("at", k) the rest of a match whose
     step k begins right there, under ("from", k) one whose step k begins there
     or later.
@@ -59,7 +60,7 @@ def scan_back(flags: list, places: list, steps: list[Step], following: dict) ->
     for i in range(len(flags) - 1, -1, -1):
         at = {}
         for k, step in enumerate(steps):
-            if not flags[i][k]:
+            if not flags[i][step.condition]:
                 continue
             rest = offer.get(("at", k)) if step.more else None
             if rest is None and k + 1 < len(steps):
@@ -102,22 +103,24 @@ def in_groups(rows: DataFrame, keys: list[str], order: list[str], work: Callable
     return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
-def what_follows(rows: DataFrame, steps: list[Step]) -> DataFrame:
-    """(key, block, following): for each block, what the key's later blocks offer."""
-    slots = needed(steps)
+def what_follows(rows: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    """(pattern, key, block, following): for each block, what the key's later blocks offer to each pattern without a time limit."""
 
     def summarise(name: tuple, group: list) -> Iterator[tuple]:
         places, flags = zip(*group, strict=True)
-        maps = {}
-        for known in product([False, True], repeat=len(slots)):
-            # A slot's own name stands for its unknown value.
-            following = {slot: ((0,) * len(steps), slot) for slot, there in zip(slots, known, strict=True) if there}
-            offer = scan_back(flags, places, steps, following)[1]
-            maps[known] = {slot: offer.get(slot) for slot in slots}
-        yield *name, pickle.dumps(maps)
+        for i, (_, steps, limit) in enumerate(patterns):
+            if limit:
+                continue
+            slots, maps = needed(steps), {}
+            for known in product([False, True], repeat=len(slots)):
+                # A slot's own name stands for its unknown value.
+                following = {slot: ((0,) * len(steps), slot) for slot, there in zip(slots, known, strict=True) if there}
+                offer = scan_back(flags, places, steps, following)[1]
+                maps[known] = {slot: offer.get(slot) for slot in slots}
+            yield i, *name, pickle.dumps(maps)
 
     def compose(name: tuple, group: list) -> Iterator[tuple]:
-        following = {}
+        slots, following = needed(patterns[name[0]].steps), {}
         for block, maps in reversed(group):
             yield *name, block, pickle.dumps(following)
             offer = pickle.loads(maps)[tuple(following.get(slot) is not None for slot in slots)]
@@ -129,40 +132,63 @@ def what_follows(rows: DataFrame, steps: list[Step]) -> DataFrame:
                 filled[slot] = value
             following = filled
 
-    maps = in_groups(rows.select("key", "block", "place", "flags"), ["key", "block"], ["place"], summarise, "key string, block long, maps binary")
-    return in_groups(maps, ["key"], ["block"], compose, "key string, block long, following binary")
+    maps = in_groups(rows, ["key", "block"], ["place"], summarise, "pattern long, key string, block long, maps binary")
+    return in_groups(maps, ["pattern", "key"], ["block"], compose, "pattern long, key string, block long, following binary")
+
 
+def find_candidates(rows: DataFrame, patterns: list[Pattern], block_ms: int) -> DataFrame:
+    """(pattern, key, block, first, last, last_block, step_rows) for every row that can begin a match.
 
-def find_candidates(rows: DataFrame, pattern: Pattern, block_ms: int) -> DataFrame:
-    """(key, block, first, last, last_block, step_rows) for every row that can begin a match."""
-    steps, limit = pattern.steps, pattern.within_ms
+    Where a match from an earlier block may end, the end's block has a row with
+    this place as `first` and nothing after it.
+    """
+    reach = max(p.within_ms or 0 for p in patterns)
     block_of = lambda place: place[0] // 1000 // block_ms
 
+    def within(places: list, flags: list, own: int, steps: list[Step], limit: int) -> Iterator[tuple]:
+        """(row, match) for the first `own` rows; a stretch of rows as long as the limit sees the next such stretch."""
+        start = 0
+        while start < own:
+            end, seen = (bisect_left(places, (places[start][0] + n * limit * 1000,)) for n in (1, 2))
+            begins = scan_back(flags[start:seen], places[start:seen], steps, {})[0]
+            for i, match in zip(range(start, min(end, own)), begins):
+                if match and match[1][0] - places[i][0] >= limit * 1000:
+                    # The match of choice takes too long; another may not.
+                    last = bisect_left(places, (places[i][0] + limit * 1000,))
+                    match = scan_back(flags[i:last], places[i:last], steps, {})[0][0]
+                yield i, match
+            start = end
+
     def find(name: tuple, group: list) -> Iterator[tuple]:
-        known = [following for _, _, following in group if following is not None]
+        known = {pattern: following for _, _, pattern, following in group if following is not None}
         group = [row for row in group if row[0] is not None]
         places, flags = [row[0] for row in group], [row[1] for row in group]
-        for i, match in enumerate(scan_back(flags, places, steps, pickle.loads(known[0]) if known else {})[0]):
-            if not match or block_of(places[i]) != name[1]:
-                continue
-            if limit and match[1][0] - places[i][0] >= limit * 1000:
-                # The match of choice takes too long; another may not.
-                end = bisect_right(places, (places[i][0] + limit * 1000 - 1, float("inf")))
-                match = scan_back(flags[i:end], places[i:end], steps, {})[0][0]
-            if match:
-                yield *name, places[i], match[1], block_of(match[1]), match[0]
-
-    none = F.lit(None).cast("binary").alias("following")
-    if limit:
-        seen = rows.withColumn("block", F.explode(F.array("block", F.col("block") - 1))).select("key", "block", "place", "flags", none)
-    else:
-        seen = rows.select("key", "block", "place", "flags", none).unionByName(what_follows(rows, steps), allowMissingColumns=True)
-    return in_groups(seen, ["key", "block"], ["place"], find, "key string, block long, first array<long>, last array<long>, last_block long, step_rows array<long>")
+        own = bisect_left(places, ((name[1] + 1) * block_ms * 1000,))
+        for pattern, (_, steps, limit) in enumerate(patterns):
+            if limit:
+                found = within(places, flags, own, steps, limit)
+            else:
+                found = enumerate(scan_back(flags[:own], places[:own], steps, pickle.loads(known[pattern]) if own else {})[0])
+            ends = set()
+            for i, match in found:
+                if match:
+                    yield pattern, *name, places[i], match[1], block_of(match[1]), match[0]
+                    ends.add(match[1])
+            for end in ends:
+                if block_of(end) > name[1]:
+                    yield pattern, name[0], block_of(end), end, None, None, None
+
+    near = F.col("place")[0] - F.col("block") * block_ms * 1000 < reach * 1000
+    blocks = F.when(near, F.array("block", F.col("block") - 1)).otherwise(F.array("block"))
+    seen = rows.select("key", F.explode(blocks).alias("block"), "place", "flags", F.lit(None).cast("long").alias("pattern"), F.lit(None).cast("binary").alias("following"))
+    if not all(p.within_ms for p in patterns):
+        seen = seen.unionByName(what_follows(rows, patterns), allowMissingColumns=True)
+    return in_groups(seen, ["key", "block"], ["place"], find, "pattern long, key string, block long, first array<long>, last array<long>, last_block long, step_rows array<long>")
 
 
 def resume_after_matches(candidates: DataFrame) -> DataFrame:
     """The candidates that remain when scanning resumes after the last row of each match."""
-    schema = "key string, block long, entry array<long>, exit array<long>, exit_block long, first array<long>, last array<long>, step_rows array<long>"
+    schema = "pattern long, key string, block long, entry array<long>, exit array<long>, exit_block long, first array<long>, last array<long>, step_rows array<long>"
 
     def follow(name: tuple, group: list) -> Iterator[tuple]:
         matches = [row for row in group if row[3] is not None]
@@ -173,7 +199,7 @@ def resume_after_matches(candidates: DataFrame) -> DataFrame:
             while leaves[0] is None and (i := bisect_right(firsts, at)) < len(matches):
                 first, at, last_block, step_rows = matches[i]
                 yield *name, entry, None, None, first, at, step_rows
-                if last_block > name[1]:
+                if last_block > name[-1]:
                     leaves = at, int(last_block)
             yield *name, entry, *leaves, None, None, None
 
@@ -187,11 +213,10 @@ def resume_after_matches(candidates: DataFrame) -> DataFrame:
             after = bisect_right(blocks, here[0])
             here = (int(block), place) if place is not None else (blocks[after], ()) if after < len(blocks) else None
 
-    ends = candidates.where("last_block > block").select("key", F.col("last_block").alias("block"), F.col("last").alias("first")).distinct()
-    found = candidates.unionByName(ends, allowMissingColumns=True)
-    followed = in_groups(found, ["key", "block"], ["first"], follow, schema)
-    passed = in_groups(followed.where("first is null").select("key", "block", "entry", "exit", "exit_block"), ["key"], [], walk, "key string, block long, entry array<long>")
-    return followed.where("first is not null").join(passed.hint("merge"), ["key", "block", "entry"], "left_semi").select("key", "first", "last", "step_rows")
+    keys = ["pattern", "key"]
+    followed = in_groups(candidates, [*keys, "block"], ["first"], follow, schema)
+    passed = in_groups(followed.where("first is null").select(*keys, "block", "entry", "exit", "exit_block"), keys, [], walk, "pattern long, key string, block long, entry array<long>")
+    return followed.where("first is not null").join(passed.hint("merge"), [*keys, "block", "entry"], "left_semi").select(*keys, "first", "last", "step_rows")
 
 
 def match_rows(rows: DataFrame, patterns: list[Pattern], keys: list[str], time: str, order: list[str], block_ms: int = DAY_MS) -> DataFrame:
@@ -203,14 +228,16 @@ def match_rows(rows: DataFrame, patterns: list[Pattern], keys: list[str], time:
     wins.  Null keys are values of their own; rows without a time take no part.
     """
     number = lambda c: F.unix_micros(c) if dict(rows.dtypes)[c].startswith("timestamp") else F.col(c).cast("long")
-    holds = lambda step: F.coalesce(F.expr(step.condition).cast("boolean"), F.lit(False))
-    flags = [F.array(*map(holds, p.steps)).alias(f"flags{i}") for i, p in enumerate(patterns)]
+    holds = lambda condition: F.coalesce(F.expr(condition).cast("boolean"), F.lit(False))
+    conditions = list(dict.fromkeys(step.condition for p in patterns for step in p.steps))
+    numbered = [p._replace(steps=[step._replace(condition=conditions.index(step.condition)) for step in p.steps]) for p in patterns]
+    # With what it sees of the next one, no block spans more than `block_ms` or twice the longest limit.
+    reach = max(p.within_ms or 0 for p in patterns)
+    width = max(reach, block_ms - reach)
     key, place = to_json_keep_nulls(F.struct(*keys)).alias("key"), F.array(number(time), *map(number, order)).alias("place")
-    ready = cut_lineage(rows.where(F.col(time).isNotNull()).select(key, place, F.unix_millis(time).alias("ms"), *flags))
-    found = []
-    for i, pattern in enumerate(patterns):
-        width = pattern.within_ms or block_ms
-        own = ready.select("key", "place", F.col(f"flags{i}").alias("flags"), F.floor(F.col("ms") / width).alias("block"))
-        found.append(resume_after_matches(find_candidates(own, pattern, width)).withColumn("pattern", F.lit(pattern.name)))
+    block, flags = F.floor(F.unix_millis(time) / width).alias("block"), F.array(*map(holds, conditions)).alias("flags")
+    ready = cut_lineage(rows.where(F.col(time).isNotNull()).select(key, block, place, flags))
+    found = resume_after_matches(find_candidates(ready, numbered, width))
     kind = ", ".join(f"{k} {t}" for k, t in rows.select(*keys).dtypes)
-    return reduce(DataFrame.unionByName, found).withColumn("key", F.from_json("key", kind)).select("pattern", "key.*", "first", "last", "step_rows")
+    name = F.array(*[F.lit(p.name) for p in patterns])[F.col("pattern")].alias("pattern")
+    return found.withColumn("key", F.from_json("key", kind)).select(name, "key.*", "first", "last", "step_rows")

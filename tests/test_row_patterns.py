@@ -44,9 +44,9 @@ def plain(keys, steps, limit):
             at += 1
 
 
-@pytest.mark.parametrize("limit", [None, 5 * HOUR])
-def test_equals_trying_every_way(spark, limit):
-    rng, keys, i = random.Random(limit), {}, 0
+@pytest.mark.parametrize("limits", [[None] * 4, [5 * HOUR] * 4, [HOUR, None, None, 5 * HOUR], [None, HOUR, 2 * HOUR, HOUR]])
+def test_equals_trying_every_way(spark, limits):
+    rng, keys, i = random.Random(limits[0]), {}, 0
     for key in ["k1", "k2", None, "k3"]:
         at, rows = datetime(2026, 3, 2), []
         for _ in range(90 if key != "k3" else 1):
@@ -60,9 +60,9 @@ def test_equals_trying_every_way(spark, limit):
         "collection": [("a", 0, 0), ("n", 0, 0), ("c", 0, 1)],
         "two later": [("b", 0, 0), ("a", 1, 1), ("c", 1, 1)],
     }
-    patterns = [Pattern(name, [Step(SHOWN[kind], bool(more), bool(later)) for kind, more, later in steps], limit) for name, steps in shapes.items()]
+    patterns = [Pattern(name, [Step(SHOWN[kind], bool(more), bool(later)) for kind, more, later in steps], limit) for (name, steps), limit in zip(shapes.items(), limits)]
     found = match_rows(table, patterns, ["k"], "t", ["i"], 6 * HOUR).collect()
-    exp = [(name, *m) for name, steps in shapes.items() for m in plain(keys, steps, limit)]
+    exp = [(name, *m) for (name, steps), limit in zip(shapes.items(), limits) for m in plain(keys, steps, limit)]
     assert_same_rows([(r.pattern, r.k, r["first"][1], r["last"][1], r.step_rows) for r in found], exp)
     assert len(exp) > 20
 
@@ -74,6 +74,20 @@ def test_collection_pattern_equals_collection_times(spark, data_root):
     assert_same_rows([tuple(r) for r in got.select("ip", "machine_id", "start_time", "end_time", "last_msg_id").collect()], [tuple(r) for r in exp.collect()])
 
 
+def test_rows_are_dealt_out_once_for_all_patterns(spark, capsys):
+    rows = spark.sql("select 'k' as k, timestamp '2026-03-02' as t, id as i, 'a' as v from range(9)")
+
+    def exchanges(patterns):
+        found = match_rows(rows, patterns, ["k"], "t", ["i"])
+        capsys.readouterr()
+        found.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    one = Pattern("a", [Step(SHOWN["a"]), Step(SHOWN["b"], later=True)])
+    others = [Pattern("b", [Step(SHOWN["b"])], 5 * HOUR), Pattern("c", [Step(SHOWN["c"], more=True)]), Pattern("d", [Step(SHOWN["a"])], HOUR)]
+    assert exchanges([one, *others]) == exchanges([one])
+
+
 def test_many_small_groups_share_a_table(spark):
     """A group costs its rows, not a table of its own."""
     rows = spark.range(3000).selectExpr("id % 1000 as key", "id as i", "array(id) as place").coalesce(1)
